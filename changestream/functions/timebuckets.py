@@ -21,16 +21,30 @@ def _floor_to(ts: Column, unit: int) -> Column:
     return m - F.pmod(m, F.lit(unit))
 
 
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 86400
+
+
+def _whole_units(ts: Column, unit_seconds: int) -> Column:
+    """Floor of epoch seconds / unit; exact, since whole seconds fit a double."""
+    s = F.unix_seconds(ts)
+    return ((s - F.pmod(s, F.lit(unit_seconds))) / F.lit(unit_seconds)).cast("bigint")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
-    days = (_floor_to(ts, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    return F.date_from_unix_date(_whole_units(ts, SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """UTC hour of day, 0-23."""
-    m = F.unix_micros(ts)
-    return (F.pmod(m, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
+    s = F.unix_seconds(ts)
+    return (F.pmod(s, F.lit(SECONDS_PER_DAY)) / F.lit(SECONDS_PER_HOUR)).cast("int")
+
+
+def hour_index(ts: Column) -> Column:
+    """Whole UTC hours since the epoch."""
+    return _whole_units(ts, SECONDS_PER_HOUR)
 
 
 def utc_hour_start(ts: Column) -> Column:

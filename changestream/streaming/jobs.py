@@ -1 +1,430 @@
-"""Streaming jobs (placeholder while being built)."""
+"""Structured Streaming jobs.
+
+Streams reuse the batch operators.  Nothing is dropped for lateness: there
+is no watermark.  Sinks are made replay-safe so a restarted query on the same
+checkpoint loses and duplicates nothing:
+
+* the raw table is upserted by its key (a replayed batch writes the same rows)
+* rejects and progress rows are written under their batch id, so a replay
+  overwrites them
+* running aggregates use update mode and replace the stored groups
+* sessions record, per bucket of users, the last batch applied to it
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from changestream.config import prepare_session, work_dir
+from changestream.functions import text_field, utc_hour_start, utc_minute_start
+from changestream.functions.timebuckets import MICROS_PER_HOUR, hour_index
+from changestream.operators import activity, editors
+from changestream.operators.ingest import decode_messages, split_messages
+from changestream.operators.relay import relay_frames
+from changestream.operators.rollup import changes, hourly_rollup
+from changestream.plans.pipeline import load_raw_table
+from changestream.schemas import DEFAULT_TOPIC, RAW_COLUMNS, RAW_KEY, ROLLUP_COLUMNS, ROLLUP_KEY
+from changestream.sources import tables
+from changestream.sources.sinks import table_exists, upsert_partitions
+
+# Buckets of users the session state is partitioned into.
+SESSION_BUCKETS = 64
+
+
+# Sources and running ------------------------------------------------------
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files read as a stream of appended files.
+
+    A single-file table is streamed from its folder with a file-name filter,
+    since the file source watches folders.
+    """
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
+    return reader.parquet(path)
+
+
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query and surface its failure."""
+    query.awaitTermination()
+    err = query.exception()
+    if err is not None:
+        raise RuntimeError(f"streaming query failed: {err}")
+
+
+def _dynamic_overwrite(df: DataFrame, path: str, partition_by: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
+
+
+def _start_batches(
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+) -> None:
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+
+
+# Relay -------------------------------------------------------------------
+
+
+def relay_stream(
+    spark: SparkSession, frames: DataFrame, log_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC
+) -> None:
+    """Append surviving frames of a frame stream to the message log (file sink)."""
+    prepare_session(spark)
+    query = (
+        relay_frames(frames, topic)
+        .writeStream.format("parquet")
+        .option("path", log_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+
+
+def stream_relay(spark: SparkSession, base_dir: str, out_dir: str | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Relay ``feed_frames`` read as a stream; returns the message log."""
+    out = out_dir or work_dir(spark, "stream_relay")
+    frames = table_stream(spark, f"{base_dir.rstrip('/')}/feed_frames.parquet", 1)
+    relay_stream(spark, frames, f"{out}/messages", f"{out}/_checkpoint", topic)
+    return spark.read.parquet(f"{out}/messages")
+
+
+# Ingest ------------------------------------------------------------------
+
+
+def ingest_batch_handler(
+    spark: SparkSession,
+    raw_path: str,
+    rejects_path: str,
+    progress_path: str | None = None,
+    order: Sequence[str] = ("offset",),
+) -> Callable[[DataFrame, int], None]:
+    """The per-micro-batch ingest: rejects, progress, then the keyed merge."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            accepted, rejects = split_messages(batch, order)
+            _dynamic_overwrite(rejects.withColumn("batch_id", F.lit(batch_id)), rejects_path, "batch_id")
+            if progress_path:
+                progress = batch_progress(batch).withColumn("batch_id", F.lit(batch_id))
+                _dynamic_overwrite(progress, progress_path, "batch_id")
+            upsert_partitions(spark, accepted, raw_path, RAW_KEY, list(order), RAW_COLUMNS)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
+def ingest_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    raw_path: str,
+    rejects_path: str,
+    checkpoint: str,
+    progress_path: str | None = None,
+    handler: Callable[[DataFrame, int], None] | None = None,
+) -> None:
+    """Run the streaming ingest until it has caught up with its source.
+
+    Progress is committed by Structured Streaming only after a batch's
+    writes have finished, so a failed write saves no progress and the batch
+    is replayed on restart; the replay rewrites the same rows.
+    """
+    prepare_session(spark)
+    handle = handler or ingest_batch_handler(spark, raw_path, rejects_path, progress_path)
+    _start_batches(messages, handle, checkpoint)
+
+
+def batch_progress(batch: DataFrame) -> DataFrame:
+    """One row of counts for a micro-batch of messages."""
+    d = decode_messages(batch)
+    ok = F.col("reject_reason").isNull()
+    acc_offset = F.when(ok, F.col("offset"))
+    return d.agg(
+        F.count(F.lit(1)).alias("messages_read"),
+        F.count_if(ok).alias("accepted"),
+        F.count_if(~ok).alias("rejected"),
+        F.max("offset").alias("last_offset"),
+        F.max(acc_offset).alias("last_accepted_offset"),
+        F.max_by(text_field(F.col("_event"), "$.title"), acc_offset).alias("last_title"),
+        F.max_by(text_field(F.col("_event"), "$.type"), acc_offset).alias("last_type"),
+    )
+
+
+def progress_totals(progress: DataFrame) -> DataFrame:
+    """Running totals over the per-batch progress rows."""
+    return progress.agg(
+        F.coalesce(F.sum("messages_read"), F.lit(0)).cast("bigint").alias("messages_read"),
+        F.coalesce(F.sum("accepted"), F.lit(0)).cast("bigint").alias("accepted"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
+        F.max("last_offset").alias("last_offset"),
+        F.max_by("last_title", "last_accepted_offset").alias("last_title"),
+        F.max_by("last_type", "last_accepted_offset").alias("last_type"),
+    )
+
+
+def _ingest_from_tables(spark: SparkSession, base_dir: str, out: str, progress: bool = False) -> str:
+    raw_path = f"{out}/raw"
+    load_raw_table(tables.raw_changes(spark, base_dir), raw_path)
+    messages = table_stream(spark, f"{base_dir.rstrip('/')}/feed_messages.parquet", 1)
+    ingest_stream(
+        spark,
+        messages,
+        raw_path,
+        f"{out}/rejects",
+        f"{out}/_checkpoint",
+        progress_path=f"{out}/progress" if progress else None,
+    )
+    return raw_path
+
+
+def stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream ``feed_messages`` into a copy of ``raw_changes``; returns the raw table."""
+    out = out_dir or work_dir(spark, "stream_ingest")
+    raw_path = _ingest_from_tables(spark, base_dir, out)
+    return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
+
+
+def stream_late_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming ingest, then the rollup over all history, late events included."""
+    out = out_dir or work_dir(spark, "stream_late_events")
+    raw_path = _ingest_from_tables(spark, base_dir, out)
+    return hourly_rollup(spark.read.parquet(raw_path))
+
+
+def stream_progress(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming ingest reporting progress per micro-batch; returns the totals."""
+    out = out_dir or work_dir(spark, "stream_progress")
+    _ingest_from_tables(spark, base_dir, out, progress=True)
+    path = f"{out}/progress"
+    if not table_exists(spark, path):
+        empty = spark.createDataFrame(
+            [], "messages_read bigint, accepted bigint, rejected bigint, last_offset bigint, "
+            "last_accepted_offset bigint, last_title string, last_type string"
+        )
+        return progress_totals(empty)
+    return progress_totals(spark.read.parquet(path))
+
+
+# Running aggregates ------------------------------------------------------
+
+
+def _replace_groups(
+    spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str], partition_by: str | None
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler writing update-mode rows over the stored groups."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*columns)
+        if partition_by:
+            upsert_partitions(spark, rows, path, list(key), [], list(columns), partition_by)
+            return
+        rows = rows.withColumn("_all", F.lit(0))
+        upsert_partitions(spark, rows, path, ["_all", *key], [], ["_all", *columns], "_all")
+
+    return handle
+
+
+def running_aggregate(
+    spark: SparkSession,
+    aggregated: DataFrame,
+    path: str,
+    checkpoint: str,
+    key: Sequence[str],
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Keep a streaming aggregate current in the table at ``path``."""
+    handle = _replace_groups(spark, path, key, aggregated.columns, partition_by)
+    _start_batches(aggregated, handle, checkpoint, output_mode="update")
+    stored = spark.read.parquet(path) if table_exists(spark, path) else spark.createDataFrame([], aggregated.schema)
+    return stored.select(*aggregated.columns)
+
+
+def _raw_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_stream(spark, f"{base_dir.rstrip('/')}/raw_changes.parquet", 1)
+
+
+def stream_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The hourly rollup table kept current over a stream of raw rows."""
+    out = out_dir or work_dir(spark, "stream_rollup")
+    agg = hourly_rollup(_raw_stream(spark, base_dir))
+    return running_aggregate(spark, agg, f"{out}/rollup", f"{out}/_checkpoint", ROLLUP_KEY, "event_date").select(
+        *ROLLUP_COLUMNS
+    )
+
+
+def stream_bot_share(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bot share per (date, wiki) kept current over a stream of raw rows."""
+    out = out_dir or work_dir(spark, "stream_bot_share")
+    agg = changes(_raw_stream(spark, base_dir)).groupBy("event_date", "wiki").agg(
+        F.count(F.lit(1)).alias("total_events"), F.count_if(F.col("bot")).alias("bot_events")
+    )
+    stored = running_aggregate(spark, agg, f"{out}/bot_share", f"{out}/_checkpoint", ["event_date", "wiki"], "event_date")
+    return stored.withColumn("bot_share", F.col("bot_events") / F.col("total_events"))
+
+
+def stream_minute_activity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-minute counts per wiki kept current over a stream of raw rows."""
+    out = out_dir or work_dir(spark, "stream_minute_activity")
+    c = changes(_raw_stream(spark, base_dir)).withColumn("minute_start", utc_minute_start(F.col("timestamp_event")))
+    agg = c.groupBy("event_date", "wiki", "minute_start").agg(
+        F.count(F.lit(1)).alias("total_events"), F.count_if(F.col("bot")).alias("bot_events")
+    )
+    key = ["event_date", "wiki", "minute_start"]
+    stored = running_aggregate(spark, agg, f"{out}/minutes", f"{out}/_checkpoint", key, "event_date")
+    return stored.select("wiki", "minute_start", "total_events", "bot_events")
+
+
+def stream_distinct_editors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Approximate distinct editors per (date, wiki) over a stream of raw rows.
+
+    The distinct-count sketch lives in the streaming state and is merged
+    with each micro-batch's rows; only the estimates are written out.
+    """
+    out = out_dir or work_dir(spark, "stream_distinct_editors")
+    agg = changes(_raw_stream(spark, base_dir)).groupBy("event_date", "wiki").agg(
+        F.approx_count_distinct("user_name", 0.01).cast("double").alias("editors_estimate"),
+        F.count(F.lit(1)).alias("changes"),
+    )
+    return running_aggregate(spark, agg, f"{out}/editors", f"{out}/_checkpoint", ["event_date", "wiki"], "event_date")
+
+
+def stream_reject_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reject counts per reason kept current while the message log streams in."""
+    prepare_session(spark)
+    out = out_dir or work_dir(spark, "stream_reject_counts")
+    messages = table_stream(spark, f"{base_dir.rstrip('/')}/feed_messages.parquet", 1)
+    rejected = decode_messages(messages).where(F.col("reject_reason").isNotNull())
+    agg = rejected.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("messages"))
+    return running_aggregate(spark, agg, f"{out}/rejects", f"{out}/_checkpoint", ["reject_reason"])
+
+
+# Spikes -------------------------------------------------------------------
+
+
+def stream_activity_spikes(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, window: int = 24, threshold: float = 3.0
+) -> DataFrame:
+    """Spike alerts kept current over a stream of raw rows.
+
+    Hourly counts per wiki are a running aggregate.  After each micro-batch
+    the alerts of the wikis it touched are recomputed from their hourly
+    series (one row per hour, not per change) and replace the old alerts.
+    """
+    out = out_dir or work_dir(spark, "stream_activity_spikes")
+    hours_path, alerts_path = f"{out}/hours", f"{out}/alerts"
+    c = changes(_raw_stream(spark, base_dir)).withColumn("hour_start", utc_hour_start(F.col("timestamp_event")))
+    agg = c.groupBy("wiki", "hour_start").agg(F.count(F.lit(1)).alias("total_events"))
+    store_hours = _replace_groups(spark, hours_path, ["wiki", "hour_start"], agg.columns, None)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store_hours(batch, batch_id)
+        wikis = [r[0] for r in batch.select("wiki").distinct().collect()]
+        if not wikis:
+            return
+        series = spark.read.parquet(hours_path).where(F.col("wiki").isin(wikis))
+        series = series.withColumn(
+            "hour_index", hour_index(F.col("hour_start"))
+        )
+        alerts = activity.score_spikes(series, window, threshold).withColumn("_wiki", F.col("wiki"))
+        # Wikis left without alerts must lose their old ones: write a marker row.
+        marker = spark.createDataFrame([(w,) for w in wikis], "_wiki string")
+        blank = marker.select(
+            F.lit(None).cast("string").alias("wiki"),
+            F.lit(None).cast("timestamp").alias("hour_start"),
+            F.lit(None).cast("bigint").alias("total_events"),
+            F.lit(None).cast("double").alias("trailing_mean"),
+            F.lit(None).cast("double").alias("trailing_std"),
+            F.lit(None).cast("double").alias("z_score"),
+            "_wiki",
+        )
+        _dynamic_overwrite(alerts.unionByName(blank), alerts_path, "_wiki")
+
+    _start_batches(agg, handle, f"{out}/_checkpoint", output_mode="update")
+    cols = ["wiki", "hour_start", "total_events", "trailing_mean", "trailing_std", "z_score"]
+    if not table_exists(spark, alerts_path):
+        return activity.score_spikes(activity.hourly_series(spark.createDataFrame([], tables.raw_changes(spark, base_dir).schema)), window, threshold)
+    return spark.read.parquet(alerts_path).where(F.col("wiki").isNotNull()).select(*cols)
+
+
+# Sessions -----------------------------------------------------------------
+
+
+def stream_editor_sessions(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, gap_seconds: int = 1800
+) -> DataFrame:
+    """Editor sessions built continuously from a stream of raw rows.
+
+    Session state is a table partitioned by a hash bucket of the user.  Each
+    micro-batch turns its changes into intervals, merges them with the
+    stored sessions of the buckets it touches (a late change may join two
+    sessions) and overwrites those buckets.  Every bucket records the last
+    batch applied to it, so a replayed batch is not counted twice.
+    """
+    out = out_dir or work_dir(spark, "stream_editor_sessions")
+    path = f"{out}/sessions"
+    bucket = F.pmod(F.xxhash64("user_name"), F.lit(SESSION_BUCKETS)).cast("int")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        points = editors.session_points(batch).withColumn("_bucket", bucket)
+        touched = [r[0] for r in points.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        intervals = editors.change_intervals(points.drop("_bucket"), gap_seconds)
+        if table_exists(spark, path):
+            stored = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
+            done = {r[0] for r in stored.where(F.col("_applied") >= batch_id).select("_bucket").distinct().collect()}
+            stored = stored.drop("_applied", "_bucket")
+        else:
+            stored, done = None, set()
+        todo = [b for b in touched if b not in done]
+        if not todo:
+            return
+        intervals = intervals.withColumn("_bucket", bucket).where(F.col("_bucket").isin(todo)).drop("_bucket")
+        if stored is not None:
+            stored = stored.withColumn("_bucket", bucket).where(F.col("_bucket").isin(todo)).drop("_bucket")
+            intervals = stored.unionByName(intervals)
+        merged = editors.merge_intervals(intervals, gap_seconds).withColumn("_bucket", bucket).withColumn(
+            "_applied", F.lit(batch_id)
+        ).checkpoint()
+        _dynamic_overwrite(merged, path, "_bucket")
+
+    raw = _raw_stream(spark, base_dir)
+    _start_batches(raw, handle, f"{out}/_checkpoint")
+    if not table_exists(spark, path):
+        return editors.editor_sessions(spark.createDataFrame([], tables.raw_changes(spark, base_dir).schema), gap_seconds)
+    return editors.finish_sessions(spark.read.parquet(path))
