@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changestream.functions import utc_date, utc_hour
 from changestream.operators.ingest import decode_messages, keep_latest, normalize_events
-from changestream.operators.rollup import hourly_rollup
+from changestream.operators.rollup import HOURLY_ROLLUP_SQL, hourly_rollup
 from changestream.schemas import RAW_COLUMNS, RAW_KEY, ROLLUP_KEY
 
 
@@ -114,3 +114,35 @@ def legacy_quality_report(legacy: DataFrame) -> DataFrame:
         null("bot").alias("null_bot"),
         dropped.alias("dropped"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+DUPLICATE_ID_COUNTS_SQL = """SELECT source_event_id, count(*) AS rows, count(DISTINCT wiki) AS wikis
+FROM raw_changes GROUP BY source_event_id HAVING count(*) >= 2"""
+
+LEGACY_QUALITY_REPORT_SQL = """SELECT count(*) AS row_count,
+       count(*) FILTER (WHERE timestamp_event IS NULL) AS null_timestamp,
+       count(*) FILTER (WHERE wiki IS NULL) AS null_wiki,
+       count(*) FILTER (WHERE type IS NULL) AS null_type,
+       count(*) FILTER (WHERE bot IS NULL) AS null_bot,
+       count(*) FILTER (WHERE timestamp_event IS NULL OR wiki IS NULL OR type IS NULL) AS dropped
+FROM legacy_changes"""
+
+ROLLUP_DRIFT_CHECK_SQL = f"""WITH fresh AS ({HOURLY_ROLLUP_SQL})
+SELECT coalesce(s.event_date, f.event_date) AS event_date, coalesce(s.wiki, f.wiki) AS wiki,
+       coalesce(s.event_hour, f.event_hour) AS event_hour,
+       coalesce(s.change_type, f.change_type) AS change_type,
+       s.total_events AS stored_total, s.bot_events AS stored_bot,
+       f.total_events AS fresh_total, f.bot_events AS fresh_bot
+FROM hourly_counts s FULL OUTER JOIN fresh f
+  ON s.event_date = f.event_date AND s.wiki = f.wiki AND s.event_hour = f.event_hour
+ AND s.change_type = f.change_type
+WHERE s.total_events IS DISTINCT FROM f.total_events OR s.bot_events IS DISTINCT FROM f.bot_events"""
+
+ROLLUP_TABLE_MERGE_SQL = f"""WITH fresh AS ({HOURLY_ROLLUP_SQL})
+SELECT * FROM fresh
+UNION ALL
+SELECT s.* FROM hourly_counts s ANTI JOIN fresh f
+  ON s.event_date = f.event_date AND s.wiki = f.wiki AND s.event_hour = f.event_hour
+ AND s.change_type = f.change_type"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions import is_address
-from changestream.operators.rollup import changes
+from changestream.functions.identity import IPV4_PATTERN, IPV6_PATTERN
+from changestream.operators.rollup import CHANGES_CTE_SQL, changes
 
 
 def _count():
@@ -218,3 +219,54 @@ def coedit_components(raw: DataFrame) -> DataFrame:
         .join(pages, "label")
         .select("user_name", F.col("label").alias("component"), "component_size", "pages")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+# True when user_name is an IPv4 or IPv6 address.
+IS_ADDRESS_SQL = (
+    f"coalesce(regexp_full_match(user_name, '{IPV4_PATTERN[1:-1]}') "
+    f"OR regexp_full_match(user_name, '{IPV6_PATTERN[1:-1]}'), false)"
+)
+
+DISTINCT_EDITORS_DAILY_SQL = f"""WITH {CHANGES_CTE_SQL}
+SELECT utc_date AS event_date, wiki,
+       count(DISTINCT user_name) AS editors,
+       count(DISTINCT user_name) FILTER (WHERE bot) AS bot_editors,
+       count(DISTINCT user_name) FILTER (WHERE {IS_ADDRESS_SQL}) AS anonymous_editors,
+       count(*) AS changes
+FROM changes GROUP BY ALL"""
+
+NEW_EDITORS_DAILY_SQL = f"""WITH {CHANGES_CTE_SQL}
+SELECT first_date AS event_date, wiki, count(*) AS new_editors,
+       count(*) FILTER (WHERE {IS_ADDRESS_SQL}) AS new_anonymous
+FROM (SELECT wiki, user_name, min(utc_date) AS first_date
+      FROM changes WHERE user_name IS NOT NULL GROUP BY ALL)
+GROUP BY ALL"""
+
+ANONYMOUS_SHARE_SQL = f"""WITH {CHANGES_CTE_SQL}
+SELECT utc_date AS event_date, wiki, count(*) AS total_events,
+       count(*) FILTER (WHERE {IS_ADDRESS_SQL}) AS anonymous_events,
+       (count(*) FILTER (WHERE {IS_ADDRESS_SQL})) / count(*) AS anonymous_share
+FROM changes GROUP BY ALL"""
+
+EDITOR_ACTIVITY_HISTOGRAM_SQL = f"""WITH {CHANGES_CTE_SQL}
+SELECT wiki,
+       CASE WHEN n = 1 THEN '1' WHEN n <= 5 THEN '2-5' WHEN n <= 20 THEN '6-20'
+            WHEN n <= 100 THEN '21-100' ELSE '101+' END AS bucket,
+       count(*) AS editors, CAST(sum(n) AS BIGINT) AS changes,
+       count(*) FILTER (WHERE any_bot) AS bot_editors
+FROM (SELECT wiki, user_name, count(*) AS n, coalesce(bool_or(bot), false) AS any_bot
+      FROM changes WHERE user_name IS NOT NULL GROUP BY ALL)
+GROUP BY ALL"""
+
+TOP_BOTS_SQL = f"""WITH {CHANGES_CTE_SQL},
+per_account AS (
+    SELECT wiki, user_name, count(*) AS changes
+    FROM changes WHERE bot AND user_name IS NOT NULL GROUP BY ALL)
+SELECT wiki, rank, user_name, changes, share FROM (
+    SELECT wiki, user_name, changes,
+           CAST(row_number() OVER (PARTITION BY wiki ORDER BY changes DESC, user_name) AS INTEGER) AS rank,
+           changes / sum(changes) OVER (PARTITION BY wiki) AS share
+    FROM per_account)
+WHERE rank <= 5"""

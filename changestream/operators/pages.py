@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changestream.functions import json_int, seconds_between
 from changestream.operators.editors import top_k
-from changestream.operators.rollup import changes
+from changestream.operators.rollup import CHANGES_CTE_SQL, changes
 
 
 def _count():
@@ -149,3 +149,34 @@ def revision_chains(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("pred").isNull() & F.col("has_old")).alias("gaps"),
     )
     return roots.join(depth, page).select(*page, "revisions", "chains", "longest_chain", "gaps")
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+# Sizes from the stored JSON when they are JSON integers.
+SIZES_CTE_SQL = f"""{CHANGES_CTE_SQL},
+sized AS (
+    SELECT *,
+           CASE WHEN json_type(raw_json, '$.length.old') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(raw_json, '$.length.old') AS BIGINT) END AS len_old,
+           CASE WHEN json_type(raw_json, '$.length.new') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(raw_json, '$.length.new') AS BIGINT) END AS len_new
+    FROM changes)"""
+
+PAGE_GROWTH_SQL = f"""WITH {SIZES_CTE_SQL}
+SELECT wiki, title, count(*) AS changes, count(len_new) AS sized,
+       CAST(coalesce(sum(len_new - coalesce(len_old, 0)) FILTER (WHERE len_new IS NOT NULL), 0) AS BIGINT) AS net_bytes,
+       arg_max(len_new, (timestamp_event, source_event_id)) FILTER (WHERE len_new IS NOT NULL) AS latest_length
+FROM sized WHERE title IS NOT NULL GROUP BY ALL"""
+
+TOP_PAGES_SQL = f"""WITH {CHANGES_CTE_SQL}
+SELECT event_date, wiki, rank, title, changes FROM (
+    SELECT utc_date AS event_date, wiki, title, count(*) AS changes,
+           CAST(row_number() OVER (PARTITION BY utc_date, wiki ORDER BY count(*) DESC, title) AS INTEGER) AS rank
+    FROM changes WHERE title IS NOT NULL GROUP BY utc_date, wiki, title)
+WHERE rank <= 10"""
+
+EDIT_INTERVAL_COUNTS_SQL = f"""WITH {CHANGES_CTE_SQL}
+SELECT wiki, title, count(*) AS changes,
+       (epoch(max(timestamp_event)) - epoch(min(timestamp_event))) / (count(*) - 1) AS mean_interval_seconds
+FROM changes WHERE title IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""

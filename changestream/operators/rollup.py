@@ -126,3 +126,39 @@ def busiest_bucket(df: DataFrame, keys: list[str], weight: str | None = None) ->
     top = df.groupBy(*keys).agg(measure.alias("_n")).orderBy(F.col("_n").desc(), *keys).limit(1)
     row = top.first()
     return {} if row is None else {k: row[k] for k in keys}
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+# Rows with a timestamp and wiki, re-bucketed by UTC event time.
+CHANGES_CTE_SQL = """changes AS (
+    SELECT *,
+           CAST(timezone('UTC', timestamp_event) AS DATE) AS utc_date,
+           CAST(hour(timezone('UTC', timestamp_event)) AS INTEGER) AS utc_hour
+    FROM raw_changes
+    WHERE timestamp_event IS NOT NULL AND wiki IS NOT NULL)"""
+
+HOURLY_ROLLUP_SQL = f"""WITH {CHANGES_CTE_SQL}
+SELECT utc_date AS event_date, wiki, utc_hour AS event_hour, change_type,
+       count(*) AS total_events, count(*) FILTER (WHERE bot) AS bot_events
+FROM changes WHERE change_type IS NOT NULL
+GROUP BY ALL"""
+
+PREVIEW_REPORT_SQL = f"""{HOURLY_ROLLUP_SQL}
+ORDER BY event_date, wiki, event_hour, change_type
+LIMIT 19"""
+
+LEGACY_ROLLUP_SQL = """SELECT CAST(timezone('UTC', timestamp_event) AS DATE) AS event_date, wiki,
+       CAST(hour(timezone('UTC', timestamp_event)) AS INTEGER) AS event_hour,
+       type AS change_type, count(*) AS total_events, count(*) FILTER (WHERE bot) AS bot_events
+FROM legacy_changes
+WHERE timestamp_event IS NOT NULL AND wiki IS NOT NULL AND type IS NOT NULL
+GROUP BY ALL"""
+
+RAW_COUNT_SQL = "SELECT count(*) AS row_count FROM raw_changes"
+
+RUN_FUNNEL_SQL = f"""WITH {CHANGES_CTE_SQL}
+SELECT (SELECT count(*) FROM raw_changes) AS raw_count,
+       (SELECT count(*) FROM changes) AS cleaned_count,
+       (SELECT count(*) FROM (SELECT DISTINCT utc_date, wiki, utc_hour, change_type
+                              FROM changes WHERE change_type IS NOT NULL)) AS aggregated_count"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changestream.functions import is_address, salted_hash
 from changestream.operators.editors import top_k
 from changestream.operators.pages import with_sizes
-from changestream.operators.rollup import changes
+from changestream.operators.rollup import CHANGES_CTE_SQL, changes
 from changestream.schemas import RAW_COLUMNS, RAW_KEY
 
 # A term is a maximal run of Unicode letters and decimal digits.
@@ -21,10 +21,12 @@ def comment_terms(raw: DataFrame, k: int = 20) -> DataFrame:
     Each row's terms are counted inside its own task first (one row per
     distinct term of a comment), so ``changes`` is a plain count afterwards.
     """
-    c = changes(raw).where(F.col("comment").isNotNull())
+    c = changes(raw).where(F.col("comment").isNotNull()).select(
+        "wiki", "comment", F.monotonically_increasing_id().alias("_row")
+    )
     terms = c.select(
         "wiki",
-        F.monotonically_increasing_id().alias("_row"),
+        "_row",
         F.explode(F.regexp_extract_all(F.lower(F.col("comment")), F.lit(TERM_PATTERN), 0)).alias("term"),
     )
     per_row = terms.groupBy("wiki", "_row", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -79,3 +81,19 @@ def mask_identities(raw: DataFrame, salt: str) -> DataFrame:
     rebuilt = F.to_json(F.parse_json(F.to_json(replaced)))
     raw_json = F.when(is_text_user, rebuilt).otherwise(F.col("raw_json"))
     return raw.withColumns({"user_name": masked_user, "raw_json": raw_json}).select(*RAW_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+COMMENT_TERMS_SQL = f"""WITH {CHANGES_CTE_SQL},
+terms AS (
+    SELECT wiki, row_id, term, count(*) AS n
+    FROM (SELECT wiki, row_number() OVER () AS row_id,
+                 unnest(regexp_extract_all(lower(comment), '[\\pL\\p{{Nd}}]+')) AS term
+          FROM changes WHERE comment IS NOT NULL)
+    GROUP BY ALL)
+SELECT wiki, rank, term, occurrences, changes FROM (
+    SELECT wiki, term, CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS changes,
+           CAST(row_number() OVER (PARTITION BY wiki ORDER BY sum(n) DESC, term) AS INTEGER) AS rank
+    FROM terms GROUP BY wiki, term)
+WHERE rank <= 20"""

@@ -96,12 +96,26 @@ def csv_export(df: DataFrame, path: str, order: Sequence[str | Column] = ()) ->
     still gives a header-only file.
     """
     out = df.orderBy(*order) if order else df
-    out.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    (
+        out.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", "true")
+        # Text is exact: blank-padded values must survive the round trip.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`csv_export` with its declared schema."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def clustered_write(
