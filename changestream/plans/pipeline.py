@@ -41,6 +41,14 @@ class RollupResult:
     table_path: str | None = None
 
 
+def _metrics(obs: Observation) -> dict:
+    """Observed metrics; an input without partitions reports none, i.e. zeros."""
+    try:
+        return obs.get
+    except Exception:
+        return {}
+
+
 def load_raw_table(raw: DataFrame, path: str) -> None:
     """Write raw rows as the keyed raw table, partitioned by stored date."""
     write_table(raw.select(*RAW_COLUMNS), path, partition_by=["event_date"])
@@ -73,13 +81,13 @@ def ingest(
     # The merge's first action (listing touched dates) reads every accepted
     # row, so the observation is complete even when nothing is accepted.
     touched = upsert_partitions(spark, accepted, raw_path, RAW_KEY, list(order), RAW_COLUMNS)
-    n_acc = acc_obs.get.get("n", 0)
+    n_acc = _metrics(acc_obs).get("n", 0)
     return IngestResult(
         raw_path=raw_path,
         rejects_path=rejects_path,
-        messages_read=int(seen.get.get("read", 0)),
+        messages_read=int(_metrics(seen).get("read", 0)),
         accepted=int(n_acc),
-        rejected=int(rej_obs.get.get("n", 0)),
+        rejected=int(_metrics(rej_obs).get("n", 0)),
         touched_dates=touched,
     )
 
@@ -109,12 +117,12 @@ def rollup(
         groups, F.count(F.lit(1)).alias("aggregated_count")
     )
     csv_export(report, report_path)
-    f = funnel.get
+    f = _metrics(funnel)
     result = RollupResult(
         report_path=report_path,
         raw_count=int(f.get("raw_count", 0)),
         cleaned_count=int(f.get("cleaned_count", 0)),
-        aggregated_count=int(groups.get.get("aggregated_count", 0)),
+        aggregated_count=int(_metrics(groups).get("aggregated_count", 0)),
     )
     if table_path:
         written = read_csv_export(spark, report_path, ROLLUP_SCHEMA)

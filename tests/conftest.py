@@ -20,8 +20,12 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="changestream-tests-")
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="changestream-tests-")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch):
     session = (
         SparkSession.builder.master("local[4]")
         .appName("changestream-tests")
@@ -58,5 +62,5 @@ def odd_dir() -> str:
 
 
 @pytest.fixture()
-def out_dir(spark) -> str:
-    return tempfile.mkdtemp(prefix="run-", dir=spark.sparkContext.getCheckpointDir() or None)
+def out_dir(scratch) -> str:
+    return tempfile.mkdtemp(prefix="run-", dir=scratch)
