@@ -55,7 +55,11 @@ def text_field(v: Column, path: str) -> Column:
 
 def truthy(x: Column) -> Column:
     """Python truthiness of a variant value; a missing value is false."""
-    j = F.to_json(x)
+    return truthy_json(F.to_json(x))
+
+
+def truthy_json(j: Column) -> Column:
+    """Python truthiness of a value given as its JSON text (null if missing)."""
     numeric = j.rlike(r"^-?[0-9]")
     return ~(
         j.isNull()
@@ -76,7 +80,11 @@ def epoch_seconds(v: Column, path: str = "$.timestamp") -> Column:
     toward zero are accepted; ISO text, decimal strings, arrays, objects and
     values outside years 1-9999 (such as millisecond epochs) are not.
     """
-    secs = F.try_variant_get(v, path, "bigint")
+    return in_epoch_range(F.try_variant_get(v, path, "bigint"))
+
+
+def in_epoch_range(secs: Column) -> Column:
+    """``secs`` when it lies within years 1-9999, else null."""
     return F.when(secs.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), secs)
 
 

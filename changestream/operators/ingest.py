@@ -21,17 +21,15 @@ from pyspark.sql import functions as F
 
 from changestream.functions import (
     canonical_json,
-    epoch_seconds,
-    event_identity,
     field,
     is_json_object_text,
     strict_json,
     text_field,
-    truthy,
     utc_date,
     utc_hour,
     utf8_text,
 )
+from changestream.functions.events import in_epoch_range, truthy_json
 from changestream.schemas import RAW_COLUMNS, RAW_KEY
 
 _TEXT_FIELDS = {
@@ -47,19 +45,42 @@ _TEXT_FIELDS = {
 def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_event`` (variant or null), ``_secs`` and ``reject_reason``.
 
-    ``reject_reason`` is null for a message ingest accepts.
+    ``reject_reason`` is null for a message ingest accepts.  Each value is
+    parsed once: the decode runs in stages, and the reason refers to a
+    non-deterministic marker made in the stage below it.  A later filter on
+    the reason can therefore not be pushed below that stage, where it would
+    inline, and repeat, the parse.
     """
-    text = utf8_text(F.col(value_col))
-    decoded = messages.withColumn("_text", text).withColumn("_event", strict_json(F.col("_text")))
+    staged = messages.withColumn("_text", utf8_text(F.col(value_col)))
+    staged = staged.withColumns(
+        {"_event": strict_json(F.col("_text")), "_is_object": is_json_object_text(F.col("_text"))}
+    )
     v = F.col("_event")
-    decoded = decoded.withColumn("_secs", epoch_seconds(v))
-    reason = (
+    staged = staged.withColumns(
+        {
+            "_ts_raw": F.try_variant_get(v, "$.timestamp", "bigint"),
+            "_wiki_json": F.to_json(field(v, "$.wiki")),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            "_secs": in_epoch_range(F.col("_ts_raw")),
+            "_wiki_ok": truthy_json(F.col("_wiki_json")),
+            "_stage": F.rand(0),
+        }
+    )
+    reason = F.when(F.col("_stage") >= F.lit(0), _reason_chain(v))
+    decoded = staged.withColumn("reject_reason", reason)
+    return decoded.drop("_text", "_is_object", "_ts_raw", "_wiki_json", "_wiki_ok", "_stage")
+
+
+def _reason_chain(v: Column) -> Column:
+    return (
         F.when(v.isNull(), F.lit("invalid_json"))
-        .when(~is_json_object_text(F.col("_text")), F.lit("not_object"))
+        .when(~F.col("_is_object"), F.lit("not_object"))
         .when(F.col("_secs").isNull(), F.lit("invalid_timestamp"))
-        .when(~truthy(field(v, "$.wiki")), F.lit("missing_wiki"))
+        .when(~F.col("_wiki_ok"), F.lit("missing_wiki"))
     )
-    return decoded.withColumn("reject_reason", reason).drop("_text")
 
 
 def shape_raw_rows(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -70,17 +91,22 @@ def shape_raw_rows(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *[F.col(c) for c in keep],
         ts.alias("timestamp_event"),
         *[text_field(v, path).alias(name) for name, path in _TEXT_FIELDS.items()],
-        truthy(field(v, "$.bot")).alias("bot"),
+        F.to_json(field(v, "$.bot")).alias("_bot_json"),
+        F.to_json(field(v, "$.meta.id")).alias("_id_json"),
+        text_field(v, "$.meta.id").alias("_id_text"),
         canonical_json(v).alias("raw_json"),
-        v.alias("_event"),
     )
+    staged = staged.withColumns(
+        {"bot": truthy_json(F.col("_bot_json")), "_id_ok": truthy_json(F.col("_id_json"))}
+    )
+    source_id = F.when(F.col("_id_ok"), F.col("_id_text")).otherwise(F.sha1(F.encode(F.col("raw_json"), "UTF-8")))
     return staged.select(
         *[F.col(c) for c in keep],
         utc_date(F.col("timestamp_event")).alias("event_date"),
         F.col("wiki"),
         utc_hour(F.col("timestamp_event")).alias("event_hour"),
         F.col("timestamp_event"),
-        event_identity(F.col("_event"), F.col("raw_json")).alias("source_event_id"),
+        source_id.alias("source_event_id"),
         *[F.col(c) for c in RAW_COLUMNS[5:]],
     )
 
@@ -143,11 +169,15 @@ def merge_keyed(
     key: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert ``incoming`` into ``stored`` by ``key``.
 
     Incoming rows beat stored ones; among incoming rows of one key the
     greatest ``order`` wins.  Stored keys without an incoming row survive.
+    ``cluster_by`` (a subset of the key) hash-partitions the rows once; the
+    per-key reduction then needs no further shuffle and each task holds a
+    few values of those columns, which keeps partitioned writes compact.
     """
     old = stored.select(*columns).withColumn("_incoming", F.lit(0))
     for o in order:
@@ -157,6 +187,8 @@ def merge_keyed(
     )
     new = new.select(old.columns)
     both = old.unionByName(new)
+    if cluster_by:
+        both = both.repartition(*cluster_by)
     return keep_latest(both, key, ["_incoming", *[f"_o_{o}" for o in order]], columns)
 
 

@@ -22,15 +22,26 @@ def classify_frames(frames: DataFrame, frame_col: str = "frame") -> DataFrame:
     )
     v = F.col("_event")
     meta = field(v, "$.meta")
-    outcome = (
+    staged = staged.withColumns(
+        {
+            "_is_object": is_json_object_text(F.col("payload")),
+            "_bad_meta": meta.isNotNull() & ~is_object(meta),
+            "_canary": F.to_json(field(v, "$.meta.domain")) == F.lit('"canary"'),
+            # Referenced by the outcome below: a later filter on the outcome
+            # stops above this non-deterministic stage instead of repeating
+            # the parse inside the filter.
+            "_stage": F.rand(0),
+        }
+    )
+    outcome = F.when(F.col("_stage") < F.lit(0), F.lit(None)).otherwise(
         F.when(F.col("payload").isNull() | (F.col("payload") == ""), F.lit("empty"))
         .when(v.isNull(), F.lit("invalid_json"))
-        .when(~is_json_object_text(F.col("payload")), F.lit("not_object"))
-        .when(meta.isNotNull() & ~is_object(meta), F.lit("bad_meta"))
-        .when(F.to_json(field(v, "$.meta.domain")) == F.lit('"canary"'), F.lit("canary"))
+        .when(~F.col("_is_object"), F.lit("not_object"))
+        .when(F.col("_bad_meta"), F.lit("bad_meta"))
+        .when(F.coalesce(F.col("_canary"), F.lit(False)), F.lit("canary"))
         .otherwise(F.lit("relayed"))
     )
-    return staged.withColumn("outcome", outcome).drop("_event")
+    return staged.withColumn("outcome", outcome).drop("_event", "_is_object", "_bad_meta", "_canary", "_stage")
 
 
 def relay_frames(frames: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

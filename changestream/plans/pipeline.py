@@ -50,8 +50,13 @@ def _metrics(obs: Observation) -> dict:
 
 
 def load_raw_table(raw: DataFrame, path: str) -> None:
-    """Write raw rows as the keyed raw table, partitioned by stored date."""
-    write_table(raw.select(*RAW_COLUMNS), path, partition_by=["event_date"])
+    """Write raw rows as the keyed raw table, partitioned by stored date.
+
+    Rows are hash-clustered by (date, hour) first, so each task writes a few
+    dates and a busy date still spreads over up to 24 tasks.
+    """
+    clustered = raw.select(*RAW_COLUMNS).repartition("event_date", "event_hour")
+    write_table(clustered, path, partition_by=["event_date"])
 
 
 def ingest(

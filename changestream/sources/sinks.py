@@ -76,7 +76,8 @@ def upsert_partitions(
         stored = spark.read.parquet(path).where(F.col(partition_by).isin(touched))
     else:
         stored = spark.createDataFrame([], incoming.select(*schema_cols).schema)
-    merged = merge_keyed(stored, incoming, key, order, schema_cols)
+    cluster_by = [partition_by, *[c for c in ("event_hour",) if c in key]]
+    merged = merge_keyed(stored, incoming, key, order, schema_cols, cluster_by)
     # Dynamic overwrite writes the merged partitions to a staging folder and
     # swaps them in at commit, after every task has finished reading.
     (
