@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.frames import annotate, column, sha256_of_list
+from llm.frames import annotate, column, saved, sha256_of_list
 from llm.words import ALPHANUMERIC, hash_words, pieces, string_buffers
 
 SHARD_BYTES = 4 << 20
@@ -188,7 +188,7 @@ def find_matches(
 
         if following is None:
             return annotate(docs, _FOUND, look_up, keep)
-        docs = annotate(docs, _FOUND, look_up).checkpoint()  # so that the driver lets go of the block
+        docs = annotate(docs, _FOUND, look_up).transform(saved)  # so that the driver lets go of the block
     raise AssertionError("there is always a last block")
 
 

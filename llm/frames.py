@@ -9,12 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changestream.config import checkpoint_root
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """df as computed now and kept in the shared checkpoint folder, where lost executors can't take it along."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def annotate(
     df: DataFrame,
     fields: str,

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.frames import annotate, column
+from llm.frames import annotate, column, saved
 from llm.words import ALPHANUMERIC, hash_words, mix, pieces, string_buffers
 
 #: Labelled documents to learn from at most; the same ones are drawn each time.
@@ -158,7 +158,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
         column(text_col).alias("text"),
         *[column(c).cast("bigint").alias(n) for c, n in zip(categories, names, strict=True)],
     ).dropna()
-    sample = rows.orderBy("draw", "text").limit(TRAINING_DOCUMENTS).repartition(16, "draw").checkpoint()
+    sample = rows.orderBy("draw", "text").limit(TRAINING_DOCUMENTS).repartition(16, "draw").transform(saved)
     telling = _telling_words(sample, names)
 
     def held(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -205,10 +205,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
     return fit_chain(docs.select("doc_id", "text").join(marks, "doc_id"), ["low_quality", "toxic"])
 
 
-def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents, with all their columns, without those judged toxic."""
+def remove_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """The documents, with all their columns, without those judged toxic.
+
+    The model learns from the labelled documents, by default those in docs.
+    """
     rows = docs.select(F.struct("*").alias("document"), "text")
-    return score(rows, fit_on_labels(docs, labels), keep=["document"]).where(~F.col("is_toxic")).select("document.*")
+    return score(rows, fit_on_labels(docs if labelled is None else labelled, labels), keep=["document"]).where(~F.col("is_toxic")).select("document.*")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm.frames import column
+from llm.frames import column, saved
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 16_384
@@ -165,7 +165,7 @@ def build_index(rows: DataFrame) -> DataFrame:
         return pa.table({"tree": pa.array([pickle.dumps(tree)], pa.binary())})
 
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-    return rows.groupBy(shard.alias("shard")).applyInArrow(build, "tree binary").checkpoint()
+    return rows.groupBy(shard.alias("shard")).applyInArrow(build, "tree binary").transform(saved)
 
 
 def nearest(index: DataFrame, queries: DataFrame, k: int = 5, pruning: float = 1.0) -> DataFrame:
@@ -191,7 +191,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 5, pruning: float = 1
         ids.append(row["vec_id"])
         vectors.append(row["vector"])
         if len(ids) == QUERY_ROWS:
-            block = search(np.array(ids), np.array(vectors)).checkpoint()
+            block = search(np.array(ids), np.array(vectors)).transform(saved)
             answers = block if answers is None else answers.union(block)
             ids, vectors = [], []
     if ids or answers is None:
