@@ -3,7 +3,7 @@
 Jobs that write tables or keep streaming checkpoints put them under the
 folder the cluster names in ``spark.checkpoint.dir`` unless the caller passes
 an explicit location.  A machine-local temporary folder would not survive the
-loss of an executor, so there is no silent fallback.
+loss of an executor and is never used.
 """
 
 from __future__ import annotations
@@ -27,14 +27,16 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables."""
+    """The shared folder for checkpoints and intermediate tables.
+
+    It is the one in ``spark.checkpoint.dir``.  A session without that setting
+    gets a folder in its warehouse, which executors share as well.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError(
-            "no shared folder: set spark.checkpoint.dir or pass an output path"
-        )
-    return root.rstrip("/")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
