@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.frames import saved
 
 
+def stars(pairs: np.ndarray) -> np.ndarray:
+    """The fewest pairs that connect what pairs (n x 2) connect: each node with the smallest it hangs together with."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    label = np.arange(len(nodes))
+    while (differ := label[a] != label[b]).any():
+        a, b = a[differ], b[differ]
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        np.minimum.at(label, high, low)
+        while (label != (further := label[label])).any():
+            label = further
+    moved = label != np.arange(len(nodes))
+    return np.column_stack((nodes[label[moved]], nodes[moved]))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of edges (a, b); the component is its smallest node.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.frames import annotate, column, saved
-from llm.graph import components
+from llm.graph import components, stars
 from llm.words import NON_BLANK, hash_words, mix, pieces, string_buffers
 
 SLICE_BYTES = 4 << 20
@@ -130,7 +130,7 @@ def _candidate_pairs(sets: DataFrame, total: int) -> DataFrame:
             np.frombuffer(b"".join(group[c].to_pylist()), dtype=t)
             for c, t in (("signatures", np.uint64), ("members", np.int64), ("pairs", np.int64))
         )
-        found = np.concatenate((_first_of_each(signatures, members)[2], pairs.reshape(-1, 2)))
+        found = stars(np.concatenate((_first_of_each(signatures, members)[2], pairs.reshape(-1, 2))))
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return sets.mapInArrow(deal, schema).groupBy("bucket").applyInArrow(meet, "a bigint, b bigint").distinct()
