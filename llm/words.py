@@ -38,8 +38,8 @@ _known_powers: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; kept for the next call, which mostly needs as many."""
-    if n > len(_known_powers.get(base, ())):
-        out = np.full(-(-n // _STEP) * _STEP, base % 2**64, dtype=np.uint64)
+    if n >= len(_known_powers.get(base, ())):
+        out = np.full((n // _STEP + 1) * _STEP, base % 2**64, dtype=np.uint64)
         out[0] = 1
         _known_powers[base] = np.multiply.accumulate(out)
     return _known_powers[base][:n]
