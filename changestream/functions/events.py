@@ -30,12 +30,14 @@ def strict_json(text: Column) -> Column:
     """Variant of ``text`` when it holds exactly one strict JSON value.
 
     ``try_parse_json`` already refuses single quotes, NaN and bare control
-    characters but ignores text after the first value.  Wrapping the text as
-    ``[text,0]`` and asking for exactly two array elements rejects any
-    trailing text, including a stray closing bracket.
+    characters but ignores text after the first value.  So the text is parsed
+    as the first of two array elements, with its own hash as the second: any
+    trailing text, brackets included, would put something else there.
     """
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(single, F.try_parse_json(text))
+    mark = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object_text(text: Column) -> Column:

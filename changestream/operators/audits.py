@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changestream.functions import utc_date, utc_hour
-from changestream.operators.ingest import decode_messages, keep_latest, normalize_events
+from changestream.operators.ingest import decode_messages, keep_latest, normalize_events, split_messages
 from changestream.operators.rollup import HOURLY_ROLLUP_SQL, hourly_rollup
 from changestream.schemas import RAW_COLUMNS, RAW_KEY, ROLLUP_KEY
 
@@ -97,6 +97,25 @@ def stale_dates(raw: DataFrame) -> DataFrame:
     return stale.select(F.col("event_date").alias("d")).union(stale.select(F.col("expected_date").alias("d"))).distinct()
 
 
+def log_reconciliation(messages: DataFrame, raw: DataFrame) -> DataFrame:
+    """Accepted events of the log that the raw table lacks, files elsewhere or holds in an older form.
+
+    Of the messages with one raw key only the last counts.
+    """
+    accepted, _ = split_messages(messages)
+    logged = accepted.groupBy(*RAW_KEY).agg(F.max_by("raw_json", "offset").alias("logged_json"), F.max("offset").alias("offset"))
+    event = ["wiki", "timestamp_event", "source_event_id"]
+    filed = raw.groupBy(*event).agg(F.lit(True).alias("elsewhere"))
+    stored = raw.select(*RAW_KEY, "raw_json")
+    status = (
+        F.when(F.col("raw_json").isNotNull(), F.when(F.col("raw_json") != F.col("logged_json"), "outdated"))
+        .when(F.col("elsewhere"), "misfiled")
+        .otherwise("missing")
+    )
+    compared = logged.join(stored, RAW_KEY, "left").join(filed, event, "left").withColumn("status", status)
+    return compared.where(F.col("status").isNotNull()).select(*RAW_KEY, "status", "offset")
+
+
 def legacy_quality_report(legacy: DataFrame) -> DataFrame:
     """Null profile of the legacy store and the rows its rollup drops."""
 

@@ -58,6 +58,24 @@ def new_editors_daily(raw: DataFrame) -> DataFrame:
     )
 
 
+def editor_retention(raw: DataFrame) -> DataFrame:
+    """Of the registered human editors who started in one week, how many edit in later weeks."""
+    human = (~F.coalesce("bot", F.lit(False))) & F.col("user_name").isNotNull() & ~is_address(F.col("user_name"))
+    week = F.date_sub("event_date", F.weekday("event_date")).alias("week")
+    active = changes(raw).where(human).select("user_name", week).distinct()
+    started = active.groupBy("user_name").agg(F.min("week").alias("cohort_week"))
+    since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    weeks = active.join(started, "user_name").groupBy("cohort_week", since).agg(_count().alias("active_editors"))
+    sizes = weeks.where("weeks_since = 0").select("cohort_week", F.col("active_editors").alias("cohort_size"))
+    return weeks.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "weeks_since",
+        "cohort_size",
+        "active_editors",
+        (F.col("active_editors") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 # Buckets of changes per editor: label, lowest count, highest count (inclusive).
 ACTIVITY_BUCKETS = [("1", 1, 1), ("2-5", 2, 5), ("6-20", 6, 20), ("21-100", 21, 100), ("101+", 101, None)]
 
@@ -225,8 +243,8 @@ def coedit_components(raw: DataFrame) -> DataFrame:
 
 # True when user_name is an IPv4 or IPv6 address.
 IS_ADDRESS_SQL = (
-    f"coalesce(regexp_full_match(user_name, '{IPV4_PATTERN[1:-1]}') "
-    f"OR regexp_full_match(user_name, '{IPV6_PATTERN[1:-1]}'), false)"
+    f"coalesce(regexp_full_match(user_name, '{IPV4_PATTERN[1:-2]}') "
+    f"OR regexp_full_match(user_name, '{IPV6_PATTERN[1:-2]}'), false)"
 )
 
 DISTINCT_EDITORS_DAILY_SQL = f"""WITH {CHANGES_CTE_SQL}

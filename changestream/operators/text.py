@@ -18,20 +18,18 @@ TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 def comment_terms(raw: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent comment terms per wiki.
 
-    Each row's terms are counted inside its own task first (one row per
-    distinct term of a comment), so ``changes`` is a plain count afterwards.
+    A comment's terms are sorted, so that the first of equal ones can be told
+    from the rest; one count by term then gives both occurrences and changes.
     """
+    found = F.regexp_extract_all(F.col("comment"), F.lit(TERM_PATTERN), 0)
     c = changes(raw).where(F.col("comment").isNotNull()).select(
-        "wiki", "comment", F.monotonically_increasing_id().alias("_row")
+        "wiki", F.array_sort(F.transform(found, F.lower)).alias("terms")
     )
-    terms = c.select(
-        "wiki",
-        "_row",
-        F.explode(F.regexp_extract_all(F.lower(F.col("comment")), F.lit(TERM_PATTERN), 0)).alias("term"),
-    )
-    per_row = terms.groupBy("wiki", "_row", "term").agg(F.count(F.lit(1)).alias("n"))
-    per_term = per_row.groupBy("wiki", "term").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("changes")
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("terms"))
+    pairs = F.explode(F.arrays_zip(F.col("terms").alias("term"), before.alias("before"))).alias("pair")
+    terms = c.select("wiki", pairs).select("wiki", "pair.*").where(F.col("term").isNotNull())
+    per_term = terms.groupBy("wiki", "term").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if(~F.col("term").eqNullSafe(F.col("before"))).alias("changes")
     )
     ranked = top_k(per_term, ["wiki"], [F.col("occurrences").desc(), F.col("term").asc()], k)
     return ranked.select("wiki", "rank", "term", "occurrences", "changes")
@@ -89,7 +87,7 @@ COMMENT_TERMS_SQL = f"""WITH {CHANGES_CTE_SQL},
 terms AS (
     SELECT wiki, row_id, term, count(*) AS n
     FROM (SELECT wiki, row_number() OVER () AS row_id,
-                 unnest(regexp_extract_all(lower(comment), '[\\pL\\p{{Nd}}]+')) AS term
+                 lower(unnest(regexp_extract_all(comment, '[\\pL\\p{{Nd}}]+'))) AS term
           FROM changes WHERE comment IS NOT NULL)
     GROUP BY ALL)
 SELECT wiki, rank, term, occurrences, changes FROM (

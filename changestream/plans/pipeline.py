@@ -8,7 +8,7 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from changestream.operators.relay import relay_frames
 from changestream.operators.rollup import hourly_rollup, legacy_as_raw
 from changestream.schemas import DEFAULT_TOPIC, RAW_COLUMNS, RAW_KEY, ROLLUP_KEY, ROLLUP_SCHEMA
 from changestream.sources import tables
-from changestream.sources.sinks import csv_export, read_csv_export, upsert_partitions, write_table
+from changestream.sources.sinks import csv_export, upsert_partitions, write_table
 
 
 @dataclass
@@ -29,12 +29,13 @@ class IngestResult:
     messages_read: int
     accepted: int
     rejected: int
-    touched_dates: list = field(default_factory=list)
+    touched_dates: DataFrame
 
 
 @dataclass
 class RollupResult:
     report_path: str
+    groups_path: str
     raw_count: int
     cleaned_count: int
     aggregated_count: int
@@ -116,21 +117,20 @@ def rollup(
         funnel, F.count(F.lit(1)).alias("raw_count"), F.count_if(clean).alias("cleaned_count")
     )
     groups = Observation("rollup_groups")
-    # Observed after the global sort: the sort's sampling pass reads its
-    # input twice, its output once.
-    report = hourly_rollup(observed).orderBy(*ROLLUP_KEY).observe(
-        groups, F.count(F.lit(1)).alias("aggregated_count")
-    )
-    csv_export(report, report_path)
+    # The rollup itself is kept as Parquet: text read back from a CSV may differ.
+    groups_path = f"{report_path.rstrip('/')}_groups"
+    write_table(hourly_rollup(observed).observe(groups, F.count(F.lit(1)).alias("aggregated_count")), groups_path)
+    written = spark.read.schema(ROLLUP_SCHEMA).parquet(groups_path)
+    csv_export(written, report_path, ROLLUP_KEY)
     f = _metrics(funnel)
     result = RollupResult(
         report_path=report_path,
+        groups_path=groups_path,
         raw_count=int(f.get("raw_count", 0)),
         cleaned_count=int(f.get("cleaned_count", 0)),
         aggregated_count=int(_metrics(groups).get("aggregated_count", 0)),
     )
     if table_path:
-        written = read_csv_export(spark, report_path, ROLLUP_SCHEMA)
         upsert_partitions(spark, written, table_path, ROLLUP_KEY, [], list(ROLLUP_SCHEMA.fieldNames()))
         result.table_path = table_path
     return result
@@ -149,18 +149,18 @@ def relay(spark: SparkSession, frames: DataFrame, log_path: str, topic: str = DE
 def rollup_report(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, table_path: str | None = None
 ) -> DataFrame:
-    """Flagship rollup of ``raw_changes``; returns the exported CSV's rows."""
+    """Flagship rollup of ``raw_changes``; returns the exported rows."""
     out = out_dir or work_dir(spark, "rollup_report")
     result = rollup(spark, tables.raw_changes(spark, base_dir), f"{out}/report", table_path)
-    return read_csv_export(spark, result.report_path, ROLLUP_SCHEMA)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(result.groups_path)
 
 
 def legacy_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The rollup over the legacy flat store; returns the exported CSV's rows."""
+    """The rollup over the legacy flat store; returns the exported rows."""
     out = out_dir or work_dir(spark, "legacy_rollup")
     legacy = legacy_as_raw(tables.legacy_changes(spark, base_dir))
     result = rollup(spark, legacy, f"{out}/report")
-    return read_csv_export(spark, result.report_path, ROLLUP_SCHEMA)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(result.groups_path)
 
 
 def relay_job(
@@ -193,4 +193,4 @@ def frames_to_report(
     order = ("capture_file", "frame_no")
     ingest(spark, log, f"{out}/raw", f"{out}/rejects", order=order, identity=("topic", *order))
     result = rollup(spark, spark.read.parquet(f"{out}/raw"), f"{out}/report")
-    return read_csv_export(spark, result.report_path, ROLLUP_SCHEMA)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(result.groups_path)

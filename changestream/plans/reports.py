@@ -129,6 +129,18 @@ def activity_spikes(spark: SparkSession, base_dir: str, window: int = 24, thresh
     return activity.activity_spikes(_raw(spark, base_dir), window, threshold)
 
 
+def spike_pages(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    return activity.spike_pages(_raw(spark, base_dir), k)
+
+
+def editor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return editors.editor_retention(_raw(spark, base_dir))
+
+
+def log_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.log_reconciliation(_messages(spark, base_dir), _raw(spark, base_dir))
+
+
 def hour_of_week_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.hour_of_week_profile(_raw(spark, base_dir))
 

@@ -15,13 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from changestream.config import checkpoint_root
 from changestream.operators.ingest import merge_keyed
 
-# Upper bound on the distinct partition values one merge may touch; the list
-# is gathered on the driver to prune the stored table.
-MAX_TOUCHED_PARTITIONS = 100_000
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -44,12 +40,18 @@ def write_table(
     writer.parquet(path)
 
 
-def touched_values(incoming: DataFrame, column: str) -> list:
-    """Distinct values of a partition column in ``incoming`` (size-checked)."""
-    rows = incoming.select(column).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"merge touches more than {MAX_TOUCHED_PARTITIONS} partitions")
-    return [r[0] for r in rows]
+def touched_values(incoming: DataFrame, column: str) -> DataFrame:
+    """Distinct values of a partition column in ``incoming``, computed once and kept."""
+    checkpoint_root(incoming.sparkSession)
+    return incoming.select(column).distinct().checkpoint()
+
+
+def drop_partitions(spark: SparkSession, path: str, column: str, values: Sequence) -> None:
+    """Remove whole partitions of a table that the running job has written."""
+    jvm = spark.sparkContext._jvm
+    for value in values:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def upsert_partitions(
@@ -60,7 +62,7 @@ def upsert_partitions(
     order: Sequence[str],
     columns: Sequence[str],
     partition_by: str = "event_date",
-) -> list:
+) -> DataFrame:
     """Merge ``incoming`` into the table at ``path`` by ``key``.
 
     ``partition_by`` must be part of ``key`` so that a key never spans two
@@ -69,11 +71,11 @@ def upsert_partitions(
     if partition_by not in key:
         raise ValueError("the partition column must be part of the key")
     touched = touched_values(incoming, partition_by)
-    if not touched:
-        return []
+    if touched.isEmpty():
+        return touched
     schema_cols = list(columns)
     if _exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(partition_by).isin(touched))
+        stored = spark.read.parquet(path).join(touched, partition_by, "left_semi")
     else:
         stored = spark.createDataFrame([], incoming.select(*schema_cols).schema)
     cluster_by = [partition_by, *[c for c in ("event_hour",) if c in key]]
@@ -92,13 +94,12 @@ def upsert_partitions(
 def csv_export(df: DataFrame, path: str, order: Sequence[str | Column] = ()) -> None:
     """Replace folder ``path`` with one CSV file with a header.
 
-    The sort runs distributed; ``coalesce(1)`` keeps its order and only the
-    final (small) report passes through one writer task.  An empty input
-    still gives a header-only file.
+    One task sorts and writes the report, spilling to disk if it is large.
+    An empty input still gives a header-only file.
     """
-    out = df.orderBy(*order) if order else df
+    one = df.repartition(1)
     (
-        out.coalesce(1)
+        (one.sortWithinPartitions(*order) if order else one)
         .write.mode("overwrite")
         .option("header", "true")
         # Text is exact: blank-padded values must survive the round trip.

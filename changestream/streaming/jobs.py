@@ -249,12 +249,14 @@ def _replace_groups(
     """foreachBatch handler writing update-mode rows over the stored groups."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns)
+        # Kept for the merge's two passes: computing the batch twice would update the stream's state twice.
+        rows = batch.select(*columns).persist()
         if partition_by:
             upsert_partitions(spark, rows, path, list(key), [], list(columns), partition_by)
-            return
-        rows = rows.withColumn("_all", F.lit(0))
-        upsert_partitions(spark, rows, path, ["_all", *key], [], ["_all", *columns], "_all")
+        else:
+            everything = rows.withColumn("_all", F.lit(0))
+            upsert_partitions(spark, everything, path, ["_all", *key], [], ["_all", *columns], "_all")
+        rows.unpersist()
 
     return handle
 
