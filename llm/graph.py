@@ -31,6 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
     label, so the rounds grow with the logarithm of the longest path.  Every
     round is checkpointed: lineage stays short and a lost executor costs one.
     """
+    edges = edges.transform(saved)  # read twice
     both = edges.union(edges.select("b", "a")).where("a <> b").distinct().transform(saved)
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     labels = labels.select("node", F.least("node", "component").alias("component")).transform(saved)

@@ -101,19 +101,24 @@ def _first_of_each(signatures: np.ndarray, members: np.ndarray) -> tuple[np.ndar
     return signatures[new], members[new], pairs
 
 
-def _candidate_pairs(sets: DataFrame, total: int) -> DataFrame:
+def _candidate_pairs(texts: DataFrame, words: int, percent: int, total: int) -> DataFrame:
     """Pairs (a, b) of set keys that tie together all sets with a signature in common.
 
     Signatures meet in packed arrays, one from each batch and bucket, after
-    each batch has reduced every signature to one member.
+    each batch has reduced every signature to one member.  total is about how
+    many there are.
     """
+    limits = _size_classes(percent)
     buckets = max(1, math.ceil(total / SIGNATURES_A_TASK)) * 8
     schema = "bucket int, signatures binary, members binary, pairs binary"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in batch.column("signatures")]
-            members = np.repeat(batch.column("key").to_numpy(), [len(x) for x in packed])
+            keys, packed = [], [np.zeros(0, dtype=np.uint64)]
+            for shingles in shingle_sets(batch.column("text"), words):
+                packed.append(part_signatures(shingles, limits, percent))
+                keys.append(_set_key(shingles) or 0)  # the empty set has no signature
+            members = np.repeat(np.array(keys, dtype=np.int64), [len(x) for x in packed[1:]])
             signatures, members, pairs = _first_of_each(np.concatenate(packed), members)
             bucket, pair_bucket = signatures % np.uint64(buckets), pairs[:, 0] % buckets
             rows = [
@@ -133,7 +138,7 @@ def _candidate_pairs(sets: DataFrame, total: int) -> DataFrame:
         found = stars(np.concatenate((_first_of_each(signatures, members)[2], pairs.reshape(-1, 2))))
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    return sets.mapInArrow(deal, schema).groupBy("bucket").applyInArrow(meet, "a bigint, b bigint").distinct()
+    return texts.mapInArrow(deal, schema).groupBy("bucket").applyInArrow(meet, "a bigint, b bigint").distinct()
 
 
 class Region:
@@ -227,23 +232,21 @@ def link_documents(
     that links lead to.  Null, empty and blank texts have no shingles and are
     linked with nothing; repeated rows are linked like any other copies.
     """
-    limits = _size_classes(percent)
-
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows = [(len(s), _set_key(s), part_signatures(s, limits, percent).tobytes()) for s in shingle_sets(batch.column("text"), words)]
-        return [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))]
+        rows = [(len(s), _set_key(s)) for s in shingle_sets(batch.column("text"), words)]
+        return [pa.array(x, pa.int64()) for x in zip(*rows)]
 
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"), F.xxhash64(column(text_col)).alias("copy"))
-    described = annotate(texts, "n_shingles bigint, key bigint, signatures binary", describe, ["id", "copy"]).transform(saved)
-
-    distinct = described.where(F.length("signatures") > 0).dropDuplicates(["key"]).select("key", "copy", "signatures")
-    total = distinct.agg(F.sum(F.length("signatures"))).first()[0] or 0
-    regions = components(_candidate_pairs(distinct.select("key", "signatures"), total // 8))
+    described = annotate(texts, "n_shingles bigint, key bigint", describe, ["id", "copy"]).transform(saved)
+    shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
+    signatures = 2 * shingles * (100 - percent) // percent
+    regions = components(_candidate_pairs(texts.select("text"), words, percent, signatures))
 
     def sets(batch: pa.RecordBatch) -> list[pa.Array]:
         found = list(shingle_sets(batch.column("text"), words))
         return [pa.array([_set_key(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())]
 
+    distinct = described.where("key is not null").groupBy("key").agg(F.min("copy").alias("copy"))
     wanted = distinct.join(regions, F.col("key") == F.col("node"), "left_semi").select("copy")
     again = texts.select("text", "copy").join(wanted, "copy", "left_semi").dropDuplicates(["copy"])
     candidates = annotate(again, "key bigint, shingles binary", sets, []).dropDuplicates(["key"])
