@@ -27,6 +27,8 @@ SLICE_BYTES = 4 << 20
 #: Part signatures that one grouping task handles, and members that one joining task compares.
 SIGNATURES_A_TASK = 4_000_000
 REGION_MEMBERS = 2_000
+#: Parts that a large set is dealt into at least, over all deals, below 90 percent.
+DEALT_PARTS = 110
 _PIVOTS = 4
 _SMALL_REGION = 64
 
@@ -64,6 +66,9 @@ def _size_classes(percent: int) -> np.ndarray:
 def part_signatures(shingles: np.ndarray, limits: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of parts of a set; two sets linked at percent share at least one, unless they are equal.
 
+    From 90 percent up that is certain.  Below, large sets are dealt out anew
+    several times into parts twice as large, each of which has a chance of
+    e**-2 or more to be equal; all fail together less than once in a million.
     A set in class c is dealt out as for class c, to meet its own and larger
     ones, and as for class c - 1, to meet smaller ones.
     """
@@ -73,15 +78,20 @@ def part_signatures(shingles: np.ndarray, limits: np.ndarray, percent: int) -> n
         differ = int(limits[level + 1] - 1) * (100 - percent) // percent if level >= 0 else 0
         if not differ:
             continue  # linked sets of these sizes are equal
-        parts = differ + 2
-        part = (shingles % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        sizes = np.bincount(part, minlength=parts)
-        sums = np.append(np.uint64(0), np.cumsum(mix(shingles[order] ^ np.uint64(level + 1)), dtype=np.uint64))
-        ends = np.cumsum(sizes)
-        signatures = mix(sums[ends] - sums[ends - sizes] + mix(np.arange(parts, dtype=np.uint64) * np.uint64(64) + np.uint64(level)))
-        # With one empty part, a full one is still equal in both; with more, empty ones count too.
-        out.append(signatures if (sizes == 0).sum() > 1 else signatures[sizes > 0])
+        # Fewer than some eight shingles to a part would bring unrelated texts together.
+        telling = percent >= 90 or differ < 16
+        parts = differ + 2 if telling else differ // 2
+        for deal in range(1 if telling else math.ceil(DEALT_PARTS / parts)):
+            salt = np.uint64(64 * deal + level)
+            spread = mix(shingles + salt)
+            part = (spread % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            sizes = np.bincount(part, minlength=parts)
+            sums = np.append(np.uint64(0), np.cumsum(spread[order], dtype=np.uint64))
+            ends = np.cumsum(sizes)
+            signatures = mix(sums[ends] - sums[ends - sizes] + mix(np.arange(parts, dtype=np.uint64) * np.uint64(1 << 20) + salt))
+            # With one empty part, a full one is still equal in both; with more, empty ones count too.
+            out.append(signatures if telling and (sizes == 0).sum() > 1 else signatures[sizes > 0])
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
@@ -239,7 +249,7 @@ def link_documents(
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"), F.xxhash64(column(text_col)).alias("copy"))
     described = annotate(texts, "n_shingles bigint, key bigint", describe, ["id", "copy"]).transform(saved)
     shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
-    signatures = 2 * shingles * (100 - percent) // percent
+    signatures = 2 * max(shingles * (100 - percent) // percent, DEALT_PARTS)
     regions = components(_candidate_pairs(texts.select("text"), words, percent, signatures))
 
     def sets(batch: pa.RecordBatch) -> list[pa.Array]:

@@ -79,7 +79,8 @@ def test_encoding_equals_the_library():
     assert all(" ".join(encoder.tokens[i] for i in x) == library.decode(x, skip_special_tokens=False) for x in ids)
 
 
-def test_near_copies_like_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("percent", [90, 80])
+def test_near_copies_like_all_pairs(spark, monkeypatch, percent):
     monkeypatch.setattr(jaccard_join, "REGION_MEMBERS", 15)  # so that regions are cut into blocks
     r = random.Random(7)
     texts = [None, "", " ", "one", "One", "a b", "a b", "a b c"]
@@ -97,10 +98,10 @@ def test_near_copies_like_all_pairs(spark, monkeypatch):
     label = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]) and label[i] != label[j]:
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]) and label[i] != label[j]:
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
-    got = jaccard_join.link_documents(docs(spark, texts)).orderBy("doc_id").collect()
+    got = jaccard_join.link_documents(docs(spark, texts), percent=percent).orderBy("doc_id").collect()
     assert [(r["n_shingles"], r["component_id"]) for r in got] == [(len(s), c) for s, c in zip(sets, label, strict=True)]
 
 
