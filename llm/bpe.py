@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from llm.frames import annotate
 
 WORD_END = "</w>"
-MOST_KEPT = 1 << 19
+MOST_KEPT = 1 << 18
 TEXTS_AT_ONCE = 200
 _NEVER = np.iinfo(np.int64).max
 _BLANKS = re.compile(r"[ \t\n\r\f\v]+")

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from changestream.config import checkpoint_root
 
 
+ROWS_AT_ONCE = 1000
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -42,8 +45,9 @@ def annotate(
     names = kept + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for first in range(0, whole.num_rows, ROWS_AT_ONCE):  # long texts in many rows wouldn't fit in memory
+                batch = whole.slice(first, ROWS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + compute(batch), names)
 
     return df.mapInArrow(run, schema)
