@@ -149,7 +149,7 @@ def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
 def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text", id_col: str = "doc_id") -> ToxicityChain:
     """Fit a chain on rows with a text and a 0/1 column for each category.
 
-    Learns from at most TRAINING_DOCUMENTS rows, drawn by a hash of their ids.
+    Learns from at most TRAINING_DOCUMENTS documents, drawn by a hash of their ids.
     Rows with a null text or label are left out.
     """
     names = [f"label_{i}" for i in range(len(categories))]
@@ -158,7 +158,9 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
         column(text_col).alias("text"),
         *[column(c).cast("bigint").alias(n) for c, n in zip(categories, names, strict=True)],
     ).dropna()
-    sample = rows.orderBy("draw", "text").limit(TRAINING_DOCUMENTS).repartition(16, "draw").transform(saved)
+    # The cut is found on the draws alone, so that only the texts of the sample travel.
+    last = rows.select("draw").orderBy("draw").limit(TRAINING_DOCUMENTS).agg(F.max("draw")).first()[0]
+    sample = rows.where(F.col("draw") <= F.lit(last).cast("bigint")).repartition(16, "draw").transform(saved)
     telling = _telling_words(sample, names)
 
     def held(batch: pa.RecordBatch) -> list[pa.Array]:
