@@ -110,7 +110,7 @@ def test_lines_repeated_by_all_but_one_word(spark):
     texts = ["menu: home news sport weather page 1\n" + long + "\nok", None, "", "menu: home news sport weather page 2\nnew line of text\n" + long, "ok\n" + long + " more"]
     rows = docs(spark, texts)
     got = [r["text"] for r in line_dedup.clean_lines(rows).orderBy("doc_id").collect()]
-    assert got == [texts[0], None, "", "new line of text", texts[4]]
+    assert got == [texts[0], None, "", "new line of text", "ok"]
     assert line_dedup.clean_lines(rows).columns == rows.columns
 
 
