@@ -63,8 +63,8 @@ def _edits(lines: DataFrame) -> DataFrame:
     """Each line as it is, and without each word that may have been edited: place, line_hash, role, edit, check.
 
     lines has the halves (positions in _halves) that a line shares with others.
-    Equal edits of two lines mean that they differ by at most one word left out
-    of each.  Whole runs of words are
+    Equal edits of two lines mean that one word was replaced, or, between the
+    roles whole and dropped, that one has a word more.  Whole runs of words are
     hashed once, so that a line's cost grows little faster than its length.
     """
     def step(n: Column) -> Column:
@@ -89,7 +89,7 @@ def _edits(lines: DataFrame) -> DataFrame:
     rest = (F.slice("before", F.lit(1), run), own, F.slice("after", run + 2, F.col("n")))
     replaced = F.col("half") < 2
     role = F.when(replaced, "replaced").otherwise("dropped").alias("role")
-    return whole.union(cut.select("place", "line_hash", role, *_hashes(F.lit(-1), *rest)))
+    return whole.union(cut.select("place", "line_hash", role, *_hashes(F.when(replaced, i).otherwise(-1), *rest)))
 
 
 def _hashes(*values: Column) -> tuple[Column, Column]:
@@ -109,9 +109,11 @@ def _one_edit_later(lines: DataFrame, halves: DataFrame) -> DataFrame:
     edits = _edits(found.transform(saved))
     edits = edits.join(_sent(_shared(edits, "edit")), "edit").transform(saved)
     earliest = edits.groupBy("edit", "check").agg(
-        F.min("place").alias("any")
+        F.min("place").alias("any"), F.min(F.when(F.col("role") == "whole", F.col("place"))).alias("whole")
     )
-    return edits.join(earliest, ["edit", "check"]).where(F.col("any") < F.col("place")).select("place").distinct()
+    # Two lines that are equal once each has dropped a word are two edits apart.
+    model = F.when(F.col("role") == "dropped", F.col("whole")).otherwise(F.col("any"))
+    return edits.join(earliest, ["edit", "check"]).where(model < F.col("place")).select("place").distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

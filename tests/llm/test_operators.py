@@ -114,6 +114,41 @@ def test_lines_repeated_by_all_but_one_word(spark):
     assert line_dedup.clean_lines(rows).columns == rows.columns
 
 
+@pytest.mark.parametrize("sent", [line_dedup.SENT_ROWS, 0])
+def test_repeated_lines_like_all_pairs(spark, monkeypatch, sent):
+    monkeypatch.setattr(line_dedup, "SENT_ROWS", sent)
+    r = random.Random(11)
+    lines = []
+    for seed in range(60):
+        model = some_words(seed, r.choice([5, 6, 7, 8, 16, 17, 40, 101]), 10_000).split()
+        lines.append(model)
+        for _ in range(4):
+            copy = list(model)
+            for _ in range(r.choice([0, 1, 1, 1, 2])):
+                i = r.randrange(len(copy))
+                copy[i : i + r.randrange(2)] = [f"new{r.random()}"] * r.randrange(2)
+            lines.append(copy)
+    lines += ["1 2 3 4 5 6".split(), "2 3 4 5 6 7".split(), "a a a a a a a".split(), "a a a a a a".split()]
+
+    def one_edit(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        a, b = sorted((a, b), key=len)
+        return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    def repeats(a, b):
+        return a == b or min(len(a), len(b)) >= line_dedup.NEAR_WORDS and one_edit(a, b)
+
+    expected = ["" if any(repeats(a, b) for b in lines[:i]) else " ".join(a) for i, a in enumerate(lines)]
+    rows = docs(spark, [" ".join(x) for x in lines])
+    assert [r["text"] for r in line_dedup.clean_lines(rows).orderBy("doc_id").collect()] == expected
+
+
+def test_lines_differing_by_a_moved_word_stay(spark):
+    texts = ["1 2 3 4 5 6", "2 3 4 5 6 7", "2 1 3 4 5 6 7 8", "1 3 4 5 6 7 2 8"]
+    assert [r["text"] for r in line_dedup.clean_lines(docs(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
 def test_search_without_extra_pruning_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 400)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 7)
