@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from llm.frames import column, saved
 
-#: Lines of fewer words are never removed.
+#: Lines of fewer words are removed only if they have at least LEAST_CHARS characters.
 LEAST_WORDS = 3
+#: Text without spaces, such as Chinese or tab-separated values, counts as a single word.
+LEAST_CHARS = 20
 #: Lines of so many words or more may differ in one.
 NEAR_WORDS = 6
 #: Tables of up to so many hashes are sent to every executor, so that texts need not be shuffled to meet them.
@@ -128,7 +130,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.posexplode(F.split(column(text_col), "\n")).alias("line_no", "line"),
     ).withColumn("line", F.trim("line"))
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.where(n_words >= LEAST_WORDS).select(
+    lines = lines.where((n_words >= LEAST_WORDS) | (F.length("line") >= LEAST_CHARS)).select(
         F.struct("id", "row", "line_no").alias("place"),
         "line",
         F.xxhash64("line").alias("line_hash"),

@@ -149,6 +149,12 @@ def test_lines_differing_by_a_moved_word_stay(spark):
     assert [r["text"] for r in line_dedup.clean_lines(docs(spark, texts)).orderBy("doc_id").collect()] == texts
 
 
+def test_repeated_lines_without_spaces(spark):
+    texts = ["版权所有未经许可不得转载本网站的任何内容敬请谅解", "a\tb\tc\td\te\tf\tg\th\ti\tj\tk", "短行"]
+    got = line_dedup.clean_lines(docs(spark, texts * 2)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [*texts, "", "", "短行"]
+
+
 def test_search_without_extra_pruning_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 400)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 7)
