@@ -75,33 +75,48 @@ def randomness(text: str, quoted: bool) -> float:
 
 
 def _assigned_literals(text: str) -> Iterator[tuple[str, _Literal]]:
-    """(name, literal) for each assignment; names assigned to names pass their literals on."""
+    """(name, literal) for each assignment; names assigned to names pass their literals on.
+
+    In `name: type = literal` the literal belongs to name.  As the colon may also
+    end a label or a condition, it belongs to the word before the equals sign too.
+    """
     known: dict[str, list[_Literal]] = {}
     for line in _LINE.finditer(text):
         if "=" not in line.group() and ":" not in line.group():
             continue
-        target, before, values = "", "", []
-        expects_value = False
+        targets, before, values = [], "", []
+        declared, depth = "", 0  # the name whose type may be under way, and the brackets open in it
+        expects_value = after_quoted = False
         for lexeme in _LEXEME.finditer(text, line.start(), line.end()):
             kind, word = lexeme.lastgroup, lexeme.group()
             if kind == "assign":
-                target, values, expects_value = before or target, [], True
+                names = [name for name in dict.fromkeys((declared, before)) if name]
+                targets, values, expects_value = names or targets, [], True
+                declared, depth, before = before if word == ":" else "", 0, ""
             elif kind == "join":
                 expects_value = bool(values)
             elif kind in ("quoted", "bare"):
                 inner = word[1:-1] if kind == "quoted" else word
-                if expects_value and target:
+                if not depth and (before and _NAME.fullmatch(inner) or kind == "quoted"):
+                    declared = ""  # a value or several words, not a type
+                if expects_value and targets:
                     if kind == "bare" and word in known:
                         found = known[word]
                     else:
                         found = [_Literal(inner, lexeme.start() + (kind == "quoted"), kind == "quoted")]
                     values = values + found
-                    known[target] = values
-                    for literal in found:
-                        yield target, literal
+                    for target in targets:
+                        known[target] = values
+                        yield from ((target, literal) for literal in found)
                 before, expects_value = inner if _NAME.fullmatch(inner) else "", False
             else:
-                before, values = "", []
+                depth += (word == "[") - (word == "]")
+                if not depth and word in ",;(){}":
+                    declared = ""
+                if word != "]" or not after_quoted:  # config["name"] = ... assigns to name
+                    before = ""
+                values = []
+            after_quoted = kind == "quoted"
 
 
 def find_spans(text: str, least_score: float = 0.5) -> list[Span]:

@@ -31,6 +31,30 @@ def test_secrets_by_format_and_by_name():
     assert found == {("literal", "q7Zp1xVt9Lm2"), ("assign", f'token: "{token}'), ("hex", token), ("literal", token), ("access", "AKIA" + "A" * 16)}
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        'db_pwd: str = "{}"',
+        'db_pwd: Optional[str] = "{}"',
+        'db_pwd: str | None = "{}"',
+        'db_pwd: Literal["a", "b"] = "{}"',
+        'config["db_pwd"] = "{}"',
+        "os.environ['DB_PWD'] = '{}'",
+        'if debug: db_pwd = "{}"',
+        'x: int, db_pwd: str = "{}"',
+    ],
+)
+def test_secrets_assigned_to_typed_names_and_keys(line):
+    secret = "q7Zp1xVt9Lm2"  # made up for the test
+    text = line.format(secret)
+    assert ("literal", secret) in [(s.kind, text[s.start : s.end]) for s in secret_scan.find_spans(text)]
+
+
+@pytest.mark.parametrize("line", ['pwd: "a", name = "{}"', 'pwd: none user = "{}"', 'pwd: str, name: str = "{}"', 'x["pwd"], name = "{}"'])
+def test_literals_of_other_names_are_no_secrets(line):
+    assert secret_scan.find_spans(line.format("q7Zp1xVt9Lm2")) == []  # made up for the test
+
+
 def test_secret_scan_of_odd_rows(spark):
     got = secret_scan.scan_secrets(docs(spark, [None, "", "token=abc", "=" * 100_000])).orderBy("doc_id").collect()
     assert [len(r["secrets"]) for r in got] == [0, 0, 0, 0] and got[0]["n_words"] == "own"
