@@ -232,16 +232,9 @@ def _links(candidates: DataFrame, regions: DataFrame, percent: int) -> DataFrame
     return candidates.join(tasks, "key").groupBy("component", "i", "j").applyInArrow(join, "a bigint, b bigint")
 
 
-def link_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, percent: int = 90
-) -> DataFrame:
-    """Shingle count and group of every document: the id column, n_shingles, component_id.
+def _labelled(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """id, copy (a hash of the text), n_shingles and component of every row; without shingles, component is null."""
 
-    Two documents are linked when at least percent of all their distinct
-    shingles of `words` words are in both.  component_id is the smallest id
-    that links lead to.  Null, empty and blank texts have no shingles and are
-    linked with nothing; repeated rows are linked like any other copies.
-    """
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = [(len(s), _set_key(s)) for s in shingle_sets(batch.column("text"), words)]
         return [pa.array(x, pa.int64()) for x in zip(*rows)]
@@ -262,8 +255,21 @@ def link_documents(
     candidates = annotate(again, "key bigint, shingles binary", sets, []).dropDuplicates(["key"])
     groups = components(_links(candidates, regions, percent)).withColumnRenamed("node", "key")
 
-    labelled = described.select("id", "n_shingles", "key").join(groups, "key", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "key"))
+    labelled = described.join(groups, "key", "left")
+    return labelled.select("id", "copy", "n_shingles", F.coalesce("component", "key").alias("component"))
+
+
+def link_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, percent: int = 90
+) -> DataFrame:
+    """Shingle count and group of every document: the id column, n_shingles, component_id.
+
+    Two documents are linked when at least percent of all their distinct
+    shingles of `words` words are in both.  component_id is the smallest id
+    that links lead to.  Null, empty and blank texts have no shingles and are
+    linked with nothing; repeated rows are linked like any other copies.
+    """
+    labelled = _labelled(docs, id_col, text_col, words, percent)
     smallest = labelled.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id")
@@ -271,10 +277,24 @@ def link_documents(
 
 
 def keep_first_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, that have the smallest doc_id of their group of near copies."""
-    groups = link_documents(docs, words=words, percent=percent)
-    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("later_id"))
-    return docs.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
+    """One document, with all its columns, of each group of near copies: that with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so another text under the same id
+    stays.  Of rows equal in both, one stays.  Texts without words all stay.
+    """
+    rows = _labelled(docs, "doc_id", "text", words, percent).where("component is not null")
+    rows = rows.groupBy("component", F.struct("id", "copy").alias("row")).count()
+    first = rows.groupBy("component").agg(F.min("row").alias("first"))
+    # Besides later rows, the first ones that occur several times; of those, one comes back below.
+    marked = rows.join(first, "component").where("row <> first or count > 1")
+    marked = marked.select("row.id", "row.copy", (F.col("row") == F.col("first")).alias("is_first")).transform(saved)
+    same = docs["doc_id"].eqNullSafe(marked["id"]) & (F.xxhash64(docs["text"]) == marked["copy"])
+    kept = docs.join(marked, same, "left_anti")
+    repeated = marked.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    again = docs.join(repeated, same, "left_semi").withColumn("text_hash", F.xxhash64("text"))
+    return kept.unionByName(again.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash"))
 
 
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,6 +129,18 @@ def test_near_copies_like_all_pairs(spark, monkeypatch, percent):
     assert [(r["n_shingles"], r["component_id"]) for r in got] == [(len(s), c) for s, c in zip(sets, label, strict=True)]
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (some_words(seed, 50, 10_000) for seed in (1, 2, 3))
+    rows = [(1, a), (1, a), (2, a + " end"), (2, b), (3, c), (4, c), (4, c), (None, b + " end"), (5, None), (6, "")]
+    table = spark.createDataFrame([(i, t, "own") for i, t in rows], DOCS)
+    kept = jaccard_join.keep_first_of_each_group(table)
+    assert kept.columns == table.columns
+    expected = [(1, a), (3, c), (None, b + " end"), (5, None), (6, "")]  # a null id sorts first
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(expected, key=str)
+    unique = table.where("doc_id in (2, 3)")
+    assert jaccard_join.keep_first_of_each_group(unique).count() == 3
+
+
 def test_lines_repeated_by_all_but_one_word(spark):
     long = some_words(1, 40)
     texts = ["menu: home news sport weather page 1\n" + long + "\nok", None, "", "menu: home news sport weather page 2\nnew line of text\n" + long, "ok\n" + long + " more"]
