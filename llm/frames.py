@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changestream.config import checkpoint_root
+from changestream.config import checkpoint_root, work_dir
 
 
 ROWS_AT_ONCE = 1000
@@ -56,3 +56,10 @@ def annotate(
 def sha256_of_list(values: Column, separator: str = ",") -> Column:
     """Lower-case hex SHA-256 of the values joined by separator."""
     return F.sha2(F.array_join(values, separator), 256)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written once as Parquet to a fresh folder of job name in the shared checkpoint folder, and read back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
