@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.frames import annotate, column, saved, sha256_of_list
+from llm.frames import annotate, column, column_of, saved, sha256_of_list
 from llm.words import ALPHANUMERIC, hash_words, pieces, string_buffers
 
 SHARD_BYTES = 4 << 20
@@ -151,9 +151,12 @@ def find_matches(
     item_text: str = "text",
     window: int = 13,
     keep: list[str] | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Mark where documents repeat benchmark items word for word.
 
+    Texts are in text_col, or in that field of the struct column within.
+
     A window is `window` consecutive words of an item, or the whole item if it
     is shorter.  Adds to each document n_words; match_spans, the word ranges
     inside occurring windows as start, end, start, end ... (ends exclusive);
@@ -170,7 +173,7 @@ def find_matches(
         following = next(blocks, None)
 
         def look_up(batch: pa.RecordBatch, block=block) -> list[pa.Array]:
-            data, offsets = string_buffers(batch.column(text_col))
+            data, offsets = string_buffers(column_of(batch, text_col, within))
             n = batch.num_rows
             spans, found = [[] for _ in range(n)], [set() for _ in range(n)]
             if "match_spans" in batch.schema.names:
@@ -203,8 +206,8 @@ def with_verdict(matches: DataFrame, share: int = 20) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents, with all their columns, without those that repeat benchmark items."""
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return with_verdict(find_matches(rows, items)).where(~F.col("contaminated")).select("document.*")
+    rows = docs.select(F.struct("*").alias("document"))
+    return with_verdict(find_matches(rows, items, within="document")).where(~F.col("contaminated")).select("document.*")
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def column_of(batch: pa.RecordBatch, name: str, within: str | None = None) -> pa.Array:
+    """Column name of batch, or that field of its struct column within."""
+    return batch.column(name) if within is None else pc.struct_field(batch.column(within), name)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """df as computed now and kept in the shared checkpoint folder, where lost executors can't take it along."""
     checkpoint_root(df.sparkSession)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.frames import annotate, column, saved
+from llm.frames import annotate, column, column_of, saved
 from llm.words import ALPHANUMERIC, hash_words, mix, pieces, string_buffers
 
 #: Labelled documents to learn from at most; the same ones are drawn each time.
@@ -157,7 +157,10 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
         F.xxhash64(column(id_col)).alias("draw"),
         column(text_col).alias("text"),
         *[column(c).cast("bigint").alias(n) for c, n in zip(categories, names, strict=True)],
-    ).dropna()
+    )
+    # One condition for each column, not one for all: each holds below a join too, where it leaves the texts behind.
+    for name in ["text", *names]:
+        rows = rows.where(F.col(name).isNotNull())
     # The cut is found on the draws alone, so that only the texts of the sample travel.
     last = rows.select("draw").orderBy("draw").limit(TRAINING_DOCUMENTS).agg(F.max("draw")).first()[0]
     sample = rows.where(F.col("draw") <= F.lit(last).cast("bigint")).repartition(16, "draw").transform(saved)
@@ -184,20 +187,23 @@ def fit_chain(labelled: DataFrame, categories: list[str], text_col: str = "text"
     return ToxicityChain(categories, telling, weights, thresholds)
 
 
-def score(docs: DataFrame, chain: ToxicityChain, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def score(
+    docs: DataFrame, chain: ToxicityChain, text_col: str = "text", keep: list[str] | None = None, within: str | None = None
+) -> DataFrame:
     """Add p_<category> and is_<category> for every category of the chain.
 
-    Whole texts count.  Null and empty texts hold no telling word and get the
+    Texts are in text_col, or in that field of the struct column within.  Whole
+    texts count.  Null and empty texts hold no telling word and get the
     models' base rates.
     """
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        p = chain.probabilities(batch.column(text_col))
+        p = chain.probabilities(column_of(batch, text_col, within))
         return [pa.array(x, pa.float64()) for x in p] + [
             pa.array(x >= t) for x, t in zip(p, chain.thresholds, strict=True)
         ]
 
-    fields = [f"p_{c} double" for c in chain.categories] + [f"is_{c} boolean" for c in chain.categories]
+    fields = [f"`p_{c}` double" for c in chain.categories] + [f"`is_{c}` boolean" for c in chain.categories]
     return annotate(docs, ", ".join(fields), run, keep)
 
 
@@ -212,8 +218,9 @@ def remove_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None
 
     The model learns from the labelled documents, by default those in docs.
     """
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return score(rows, fit_on_labels(docs if labelled is None else labelled, labels), keep=["document"]).where(~F.col("is_toxic")).select("document.*")
+    chain = fit_on_labels(docs if labelled is None else labelled, labels)
+    rows = docs.select(F.struct("*").alias("document"))
+    return score(rows, chain, within="document").where(~F.col("is_toxic")).select("document.*")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
