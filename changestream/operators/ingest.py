@@ -142,6 +142,36 @@ def split_messages(
     return accepted, rejects
 
 
+def shape_messages(
+    messages: DataFrame, order: Sequence[str] = ("offset",), identity: Sequence[str] = MESSAGE_IDENTITY
+) -> DataFrame:
+    """Every message once: its identity and order, the reason and value of a reject, else its raw columns.
+
+    Written to storage, one pass over the log serves rejects, merge and counts.
+    """
+    decoded = decode_messages(messages)
+    rejected = F.col("reject_reason").isNotNull()
+    kept = list(dict.fromkeys([*identity, *order]))
+    return shape_raw_rows(
+        decoded.withColumn("value", F.when(rejected, F.col("value"))), keep=[*kept, "reject_reason", "value"]
+    )
+
+
+def ingest_metrics(position: str = "offset") -> list[Column]:
+    """Counts over shaped messages, and where and what the last accepted one was."""
+    accepted = F.col("reject_reason").isNull()
+    at = F.when(accepted, F.col(position))
+    return [
+        F.count(F.lit(1)).alias("messages_read"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("rejected"),
+        F.max(position).alias("last_offset"),
+        F.max(at).alias("last_accepted_offset"),
+        F.max_by("title", at).alias("last_title"),
+        F.max_by("change_type", at).alias("last_type"),
+    ]
+
+
 def keep_latest(
     rows: DataFrame,
     key: Sequence[str],
@@ -161,37 +191,3 @@ def keep_latest(
     return merged.select(*[F.col(c) for c in key], *[F.col(f"_w.{c}").alias(c) for c in rest]).select(
         *columns
     )
-
-
-def merge_keyed(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    cluster_by: Sequence[str] = (),
-) -> DataFrame:
-    """Upsert ``incoming`` into ``stored`` by ``key``.
-
-    Incoming rows beat stored ones; among incoming rows of one key the
-    greatest ``order`` wins.  Stored keys without an incoming row survive.
-    ``cluster_by`` (a subset of the key) hash-partitions the rows once; the
-    per-key reduction then needs no further shuffle and each task holds a
-    few values of those columns, which keeps partitioned writes compact.
-    """
-    old = stored.select(*columns).withColumn("_incoming", F.lit(0))
-    for o in order:
-        old = old.withColumn(f"_o_{o}", F.lit(None).cast(incoming.schema[o].dataType))
-    new = incoming.select(*columns, *[F.col(o).alias(f"_o_{o}") for o in order]).withColumn(
-        "_incoming", F.lit(1)
-    )
-    new = new.select(old.columns)
-    both = old.unionByName(new)
-    if cluster_by:
-        both = both.repartition(*cluster_by)
-    return keep_latest(both, key, ["_incoming", *[f"_o_{o}" for o in order]], columns)
-
-
-def latest_raw_rows(accepted: DataFrame, order: Sequence[str] = ("offset",)) -> DataFrame:
-    """Accepted raw rows reduced to one per raw key, the greatest order winning."""
-    return keep_latest(accepted, RAW_KEY, [*order, "raw_json"], RAW_COLUMNS)

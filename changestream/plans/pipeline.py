@@ -14,22 +14,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changestream.config import prepare_session, work_dir
-from changestream.operators.ingest import MESSAGE_IDENTITY, split_messages
+from changestream.operators.ingest import MESSAGE_IDENTITY, ingest_metrics, shape_messages
 from changestream.operators.relay import relay_frames
 from changestream.operators.rollup import hourly_rollup, legacy_as_raw
 from changestream.schemas import DEFAULT_TOPIC, RAW_COLUMNS, RAW_KEY, ROLLUP_KEY, ROLLUP_SCHEMA
-from changestream.sources import tables
-from changestream.sources.sinks import csv_export, upsert_partitions, write_table
+from changestream.sources import files, tables
+from changestream.sources.captures import capture_frames
+from changestream.sources.merge import KeyedTable, upsert
+from changestream.sources.sinks import csv_export, replace_batch, write_table
 
 
 @dataclass
 class IngestResult:
-    raw_path: str
     rejects_path: str
     messages_read: int
     accepted: int
     rejected: int
     touched_dates: DataFrame
+    metrics: dict
 
 
 @dataclass
@@ -53,51 +55,66 @@ def _metrics(obs: Observation) -> dict:
 def load_raw_table(raw: DataFrame, path: str) -> None:
     """Write raw rows as the keyed raw table, partitioned by stored date.
 
-    Rows are hash-clustered by (date, hour) first, so each task writes a few
-    dates and a busy date still spreads over up to 24 tasks.
+    Small dates share a task and busy ones are dealt to several, by size.
     """
-    clustered = raw.select(*RAW_COLUMNS).repartition("event_date", "event_hour")
-    write_table(clustered, path, partition_by=["event_date"])
+    write_table(raw.select(*RAW_COLUMNS).hint("rebalance", "event_date"), path, partition_by=["event_date"])
 
 
 def ingest(
     spark: SparkSession,
     messages: DataFrame,
-    raw_path: str,
+    raw: KeyedTable | str,
     rejects_path: str,
     order: Sequence[str] = ("offset",),
     identity: Sequence[str] = MESSAGE_IDENTITY,
-    rejects_mode: str = "overwrite",
+    batch_id: int | None = None,
+    start: DataFrame | None = None,
 ) -> IngestResult:
     """Validate ``messages``, write rejects, and merge accepted rows into the raw table.
 
     Of accepted rows sharing a raw key the greatest ``order`` wins, and
-    incoming rows replace stored ones.  Counts of messages read, accepted and
-    rejected are observed during the writes, without extra scans.
+    incoming rows replace stored ones.  The log is read and decoded once.
+
+    ``batch_id`` adds the rejects to those of other batches; a repeated batch
+    replaces its own.  ``start`` is a raw table to merge with but not to change:
+    the dates with new events, and only those, are written to ``raw``.
     """
     prepare_session(spark)
-    seen = Observation("ingest_read")
-    observed = messages.observe(seen, F.count(F.lit(1)).alias("read"))
-    accepted, rejects = split_messages(observed, order, identity)
-    acc_obs = Observation("ingest_accepted")
-    rej_obs = Observation("ingest_rejected")
-    accepted = accepted.observe(acc_obs, F.count(F.lit(1)).alias("n"))
-    rejects = rejects.observe(rej_obs, F.count(F.lit(1)).alias("n"))
-    rejects.write.mode(rejects_mode).parquet(rejects_path)
-    # The merge's first action (listing touched dates) reads every accepted
-    # row, so the observation is complete even when nothing is accepted.
-    touched = upsert_partitions(spark, accepted, raw_path, RAW_KEY, list(order), RAW_COLUMNS)
-    n_acc = _metrics(acc_obs).get("n", 0)
+    shaped = shape_messages(messages, order, identity)
+    seen = Observation("ingest")
+    folder = work_dir(spark, "ingest-shaped")
+    shaped.observe(seen, *ingest_metrics(order[-1])).write.parquet(folder)
+    kept = spark.read.schema(shaped.schema).parquet(folder)
+
+    rejects = kept.where("reject_reason is not null").select(*identity, "reject_reason", "value")
+    if batch_id is None:
+        rejects.write.mode("overwrite").parquet(rejects_path)
+    else:
+        replace_batch(rejects, batch_id, rejects_path)
+    accepted = kept.where("reject_reason is null")
+    touched = upsert(spark, accepted, raw, RAW_KEY, list(order), RAW_COLUMNS, start=start)
+    files.remove_own(spark, folder)
+    metrics = _metrics(seen)
     return IngestResult(
-        raw_path=raw_path,
         rejects_path=rejects_path,
-        messages_read=int(_metrics(seen).get("read", 0)),
-        accepted=int(n_acc),
-        rejected=int(_metrics(rej_obs).get("n", 0)),
+        messages_read=int(metrics.get("messages_read", 0)),
+        accepted=int(metrics.get("accepted", 0)),
+        rejected=int(metrics.get("rejected", 0)),
         touched_dates=touched,
+        metrics=metrics,
     )
 
 
+def with_merged_dates(spark: SparkSession, start: DataFrame, raw_path: str, touched: DataFrame) -> DataFrame:
+    """The raw table ``start`` with its touched dates as they were merged into ``raw_path``."""
+    rows = start.select(*RAW_COLUMNS)
+    if touched.isEmpty():
+        return rows
+    dates = touched.select(F.col("event_date").alias("_touched"))
+    others = rows.join(dates, F.col("event_date").eqNullSafe(F.col("_touched")), "left_anti")
+    return others.unionByName(spark.read.parquet(raw_path).select(*RAW_COLUMNS))
+
+
 def rollup(
     spark: SparkSession,
     raw: DataFrame,
@@ -131,7 +148,7 @@ def rollup(
         aggregated_count=int(_metrics(groups).get("aggregated_count", 0)),
     )
     if table_path:
-        upsert_partitions(spark, written, table_path, ROLLUP_KEY, [], list(ROLLUP_SCHEMA.fieldNames()))
+        upsert(spark, written, table_path, ROLLUP_KEY, [], list(ROLLUP_SCHEMA.fieldNames()))
         result.table_path = table_path
     return result
 
@@ -143,6 +160,17 @@ def relay(spark: SparkSession, frames: DataFrame, log_path: str, topic: str = DE
     return spark.read.parquet(log_path)
 
 
+def relay_captures(spark: SparkSession, captures: str, log_path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Relay the landed capture files below ``captures`` to the message log at ``log_path``.
+
+    Returns the log: capture_file, position (of the frame in its file), topic, value.
+    """
+    prepare_session(spark)
+    messages = relay_frames(capture_frames(spark, captures), topic).withColumnRenamed("frame_no", "position")
+    messages.write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
+
+
 # Jobs over a folder of tables --------------------------------------------
 
 
@@ -172,12 +200,15 @@ def relay_job(
 
 
 def ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest ``feed_messages`` into a copy of ``raw_changes``; returns the merged table."""
+    """Merge ``feed_messages`` into ``raw_changes``; returns the merged table.
+
+    The given table stays as it is: dates with new events are written to the
+    output folder, the others are read from where they are.
+    """
     out = out_dir or work_dir(spark, "ingest")
-    raw_path = f"{out}/raw"
-    load_raw_table(tables.raw_changes(spark, base_dir), raw_path)
-    ingest(spark, tables.feed_messages(spark, base_dir), raw_path, f"{out}/rejects")
-    return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
+    stored = tables.raw_changes(spark, base_dir)
+    result = ingest(spark, tables.feed_messages(spark, base_dir), f"{out}/raw", f"{out}/rejects", start=stored)
+    return with_merged_dates(spark, stored, f"{out}/raw", result.touched_dates)
 
 
 def frames_to_report(

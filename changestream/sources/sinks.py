@@ -1,33 +1,13 @@
-"""Writers: keyed partition merges, CSV export, clustered layout, messages.
-
-Plain Parquet has no MERGE.  A keyed upsert therefore reads only the
-partitions the incoming rows touch, merges them with the incoming rows and
-overwrites exactly those partitions (dynamic partition overwrite).  Rows in
-untouched partitions are never read or rewritten.
-"""
+"""Writers: partitioned tables, CSV export, clustered layout."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from changestream.config import checkpoint_root
-from changestream.operators.ingest import merge_keyed
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
 
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable dataset."""
-    return _exists(spark, path)
+from changestream.sources import files
 
 
 def write_table(
@@ -40,55 +20,16 @@ def write_table(
     writer.parquet(path)
 
 
-def touched_values(incoming: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a partition column in ``incoming``, computed once and kept."""
-    checkpoint_root(incoming.sparkSession)
-    return incoming.select(column).distinct().checkpoint()
+def replace_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write the rows of one batch next to those of others; a repeated batch replaces its own."""
+    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def drop_partitions(spark: SparkSession, path: str, column: str, values: Sequence) -> None:
     """Remove whole partitions of a table that the running job has written."""
-    jvm = spark.sparkContext._jvm
     for value in values:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def upsert_partitions(
-    spark: SparkSession,
-    incoming: DataFrame,
-    path: str,
-    key: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    partition_by: str = "event_date",
-) -> DataFrame:
-    """Merge ``incoming`` into the table at ``path`` by ``key``.
-
-    ``partition_by`` must be part of ``key`` so that a key never spans two
-    partitions.  Returns the partition values that were rewritten.
-    """
-    if partition_by not in key:
-        raise ValueError("the partition column must be part of the key")
-    touched = touched_values(incoming, partition_by)
-    if touched.isEmpty():
-        return touched
-    schema_cols = list(columns)
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).join(touched, partition_by, "left_semi")
-    else:
-        stored = spark.createDataFrame([], incoming.select(*schema_cols).schema)
-    cluster_by = [partition_by, *[c for c in ("event_hour",) if c in key]]
-    merged = merge_keyed(stored, incoming, key, order, schema_cols, cluster_by)
-    # Dynamic overwrite writes the merged partitions to a staging folder and
-    # swaps them in at commit, after every task has finished reading.
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
-    return touched
+        files.remove_own(spark, f"{path}/{column}={value}")
 
 
 def csv_export(df: DataFrame, path: str, order: Sequence[str | Column] = ()) -> None:
@@ -138,63 +79,3 @@ def clustered_write(
         F.col(partition_by), *order
     )
     laid_out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-
-
-def publish_messages(
-    messages: DataFrame, target: str, fmt: str = "parquet", topic: str | None = None, **options: str
-) -> None:
-    """Append keyless JSON messages (column ``value``) to a log.
-
-    ``fmt="kafka"`` writes to the brokers named by ``target``; any other
-    format appends files to the folder ``target``.
-    """
-    if fmt == "kafka":
-        out = messages.select(F.lit(None).cast("binary").alias("key"), "value")
-        writer = out.write.format("kafka").option("kafka.bootstrap.servers", target)
-        if topic:
-            writer = writer.option("topic", topic)
-        writer.options(**options).save()
-        return
-    messages.write.mode("append").format(fmt).options(**options).save(target)
-
-
-def create_tables(spark: SparkSession, database: str, location: str) -> None:
-    """Create the namespace and the raw, rollup and legacy tables if absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {database}.recent_changes_raw (
-            event_date DATE, wiki STRING, event_hour INT, timestamp_event TIMESTAMP,
-            source_event_id STRING, title STRING, user_name STRING, change_type STRING,
-            bot BOOLEAN, server_name STRING, comment STRING, raw_json STRING)
-        USING parquet PARTITIONED BY (event_date)
-        LOCATION '{os.path.join(location, 'recent_changes_raw')}'"""
-    )
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {database}.changes_by_wiki_hour (
-            event_date DATE, wiki STRING, event_hour INT, change_type STRING,
-            total_events BIGINT, bot_events BIGINT)
-        USING parquet PARTITIONED BY (event_date)
-        LOCATION '{os.path.join(location, 'changes_by_wiki_hour')}'"""
-    )
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {database}.recent_changes (
-            id STRING, title STRING, user_name STRING, type STRING, wiki STRING,
-            bot BOOLEAN, server_name STRING, comment STRING, timestamp_event TIMESTAMP,
-            parsed_date STRING)
-        USING parquet
-        LOCATION '{os.path.join(location, 'recent_changes')}'"""
-    )
-
-
-__all__ = [
-    "AnalysisException",
-    "clustered_write",
-    "create_tables",
-    "csv_export",
-    "publish_messages",
-    "read_csv_export",
-    "table_exists",
-    "touched_values",
-    "upsert_partitions",
-    "write_table",
-]

@@ -1,4 +1,4 @@
-"""Scans of the stored tables and of landed message logs and captures."""
+"""Scans of the stored tables."""
 
 from __future__ import annotations
 
@@ -42,52 +42,3 @@ def legacy_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "hourly_counts")
-
-
-def message_scan(
-    spark: SparkSession,
-    source: str,
-    fmt: str = "parquet",
-    topic: str | None = None,
-    starting_offsets: str = "earliest",
-    **options: str,
-) -> DataFrame:
-    """A message log as a DataFrame with the Kafka source's columns.
-
-    With ``fmt="kafka"`` ``source`` is the bootstrap server list and
-    ``topic`` the subscription; otherwise ``source`` is a landed copy of the
-    log with columns offset, partition, topic, key, value, timestamp.
-    """
-    if fmt == "kafka":
-        reader = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", source)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-        )
-        return reader.options(**options).load()
-    return scan(spark, source, fmt, **options)
-
-
-def capture_scan(spark: SparkSession, path: str, line_sep: str = "\n\n") -> DataFrame:
-    """Landed event-stream capture files as one frame per row.
-
-    Frames are separated by a blank line.  Columns match the frame table:
-    capture_file, frame_no (position within the file), frame text.
-    """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    text = spark.read.option("lineSep", line_sep).text(path)
-    framed = text.select(
-        F.input_file_name().alias("capture_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("frame"),
-    )
-    w = Window.partitionBy("capture_file").orderBy("_pos")
-    return framed.select(
-        "capture_file",
-        (F.row_number().over(w) - 1).cast("bigint").alias("frame_no"),
-        F.current_timestamp().alias("received_at"),
-        "frame",
-    )

@@ -20,20 +20,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changestream.config import prepare_session, work_dir
-from changestream.functions import text_field, utc_hour_start, utc_minute_start
+from changestream.functions import utc_hour_start, utc_minute_start
 from changestream.functions.timebuckets import MICROS_PER_HOUR, hour_index
 from changestream.operators import activity, editors
-from changestream.operators.ingest import decode_messages, split_messages
+from changestream.operators.ingest import MESSAGE_IDENTITY, decode_messages, ingest_metrics, shape_messages
 from changestream.operators.relay import relay_frames
 from changestream.operators.rollup import changes, hourly_rollup
-from changestream.plans.pipeline import load_raw_table
-from changestream.schemas import DEFAULT_TOPIC, RAW_COLUMNS, RAW_KEY, ROLLUP_COLUMNS, ROLLUP_KEY
+from changestream.plans.pipeline import ingest, load_raw_table
+from changestream.schemas import DEFAULT_TOPIC, RAW_COLUMNS, RAW_SCHEMA, ROLLUP_COLUMNS, ROLLUP_KEY
 from changestream.sources import tables
-from changestream.sources.sinks import table_exists, upsert_partitions
+from changestream.sources.files import exists
+from changestream.sources.logs import MessageLog
+from changestream.sources.merge import KeyedTable, in_partitions, upsert
+from changestream.sources.sinks import replace_batch
 
 # Buckets of users the session state is partitioned into.
 SESSION_BUCKETS = 64
 
+# Buckets of wikis that hourly series and spike alerts are partitioned into.
+WIKI_BUCKETS = 64
+
+# What is known of each micro-batch that an ingest has read.
+PROGRESS = (
+    "messages_read bigint, accepted bigint, rejected bigint, last_offset bigint, last_accepted_offset bigint, "
+    "last_title string, last_type string"
+)
+
 
 # Sources and running ------------------------------------------------------
 
@@ -127,24 +139,19 @@ def stream_relay(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 def ingest_batch_handler(
     spark: SparkSession,
-    raw_path: str,
+    raw: KeyedTable | str,
     rejects_path: str,
     progress_path: str | None = None,
     order: Sequence[str] = ("offset",),
+    identity: Sequence[str] = MESSAGE_IDENTITY,
 ) -> Callable[[DataFrame, int], None]:
-    """The per-micro-batch ingest: rejects, progress, then the keyed merge."""
+    """The per-micro-batch ingest: rejects, the keyed merge, then a row of progress."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            accepted, rejects = split_messages(batch, order)
-            _dynamic_overwrite(rejects.withColumn("batch_id", F.lit(batch_id)), rejects_path, "batch_id")
-            if progress_path:
-                progress = batch_progress(batch).withColumn("batch_id", F.lit(batch_id))
-                _dynamic_overwrite(progress, progress_path, "batch_id")
-            upsert_partitions(spark, accepted, raw_path, RAW_KEY, list(order), RAW_COLUMNS)
-        finally:
-            batch.unpersist()
+        result = ingest(spark, batch, raw, rejects_path, order, identity, batch_id)
+        if progress_path:
+            counts = spark.createDataFrame([result.metrics], PROGRESS)
+            replace_batch(counts, batch_id, progress_path)
 
     return handle
 
@@ -152,7 +159,7 @@ def ingest_batch_handler(
 def ingest_stream(
     spark: SparkSession,
     messages: DataFrame,
-    raw_path: str,
+    raw: KeyedTable | str,
     rejects_path: str,
     checkpoint: str,
     progress_path: str | None = None,
@@ -165,24 +172,18 @@ def ingest_stream(
     is replayed on restart; the replay rewrites the same rows.
     """
     prepare_session(spark)
-    handle = handler or ingest_batch_handler(spark, raw_path, rejects_path, progress_path)
+    handle = handler or ingest_batch_handler(spark, raw, rejects_path, progress_path)
     _start_batches(messages, handle, checkpoint)
 
 
-def batch_progress(batch: DataFrame) -> DataFrame:
-    """One row of counts for a micro-batch of messages."""
-    d = decode_messages(batch)
-    ok = F.col("reject_reason").isNull()
-    acc_offset = F.when(ok, F.col("offset"))
-    return d.agg(
-        F.count(F.lit(1)).alias("messages_read"),
-        F.count_if(ok).alias("accepted"),
-        F.count_if(~ok).alias("rejected"),
-        F.max("offset").alias("last_offset"),
-        F.max(acc_offset).alias("last_accepted_offset"),
-        F.max_by(text_field(F.col("_event"), "$.title"), acc_offset).alias("last_title"),
-        F.max_by(text_field(F.col("_event"), "$.type"), acc_offset).alias("last_type"),
-    )
+def progress_stream(spark: SparkSession, messages: DataFrame, progress_path: str, checkpoint: str) -> None:
+    """Write a row of progress for each micro-batch of messages, without merging any."""
+    prepare_session(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        replace_batch(shape_messages(batch).agg(*ingest_metrics()), batch_id, progress_path)
+
+    _start_batches(messages, handle, checkpoint)
 
 
 def progress_totals(progress: DataFrame) -> DataFrame:
@@ -197,18 +198,11 @@ def progress_totals(progress: DataFrame) -> DataFrame:
     )
 
 
-def _ingest_from_tables(spark: SparkSession, base_dir: str, out: str, progress: bool = False) -> str:
+def _ingest_from_tables(spark: SparkSession, base_dir: str, out: str) -> str:
     raw_path = f"{out}/raw"
     load_raw_table(tables.raw_changes(spark, base_dir), raw_path)
     messages = table_stream(spark, f"{base_dir.rstrip('/')}/feed_messages.parquet", 1)
-    ingest_stream(
-        spark,
-        messages,
-        raw_path,
-        f"{out}/rejects",
-        f"{out}/_checkpoint",
-        progress_path=f"{out}/progress" if progress else None,
-    )
+    ingest_stream(spark, messages, raw_path, f"{out}/rejects", f"{out}/_checkpoint")
     return raw_path
 
 
@@ -227,17 +221,48 @@ def stream_late_events(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def stream_progress(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Streaming ingest reporting progress per micro-batch; returns the totals."""
+    """What an ingest of ``feed_messages`` accepts and rejects, by micro-batch; returns the totals."""
     out = out_dir or work_dir(spark, "stream_progress")
-    _ingest_from_tables(spark, base_dir, out, progress=True)
     path = f"{out}/progress"
-    if not table_exists(spark, path):
-        empty = spark.createDataFrame(
-            [], "messages_read bigint, accepted bigint, rejected bigint, last_offset bigint, "
-            "last_accepted_offset bigint, last_title string, last_type string"
-        )
-        return progress_totals(empty)
-    return progress_totals(spark.read.parquet(path))
+    messages = table_stream(spark, f"{base_dir.rstrip('/')}/feed_messages.parquet", 1)
+    progress_stream(spark, messages, path, f"{out}/_checkpoint")
+    return progress_totals(spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], PROGRESS))
+
+
+# Relay and ingest joined by a log -------------------------------------------
+
+
+def relay_to_log(spark: SparkSession, frames: DataFrame, log: MessageLog, checkpoint: str) -> None:
+    """Append the surviving frames of a stream to a log, each micro-batch in the order of its frames."""
+    prepare_session(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.append(relay_frames(batch, log.topic), ["capture_file", "frame_no"], batch_id)
+
+    _start_batches(frames, handle, checkpoint)
+
+
+def ingest_log(spark: SparkSession, log: MessageLog, raw: KeyedTable | str, rejects_path: str, checkpoint: str) -> None:
+    """Ingest a log as a stream from its first message, of which later ones replace earlier ones."""
+    handler = ingest_batch_handler(spark, raw, rejects_path, order=log.order, identity=log.identity)
+    ingest_stream(spark, log.stream(spark), raw, rejects_path, checkpoint, handler=handler)
+
+
+def stream_feed_to_table(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, log: MessageLog | None = None
+) -> DataFrame:
+    """Relay ``feed_frames`` to a log and ingest that log into a new raw table, by two streams.
+
+    Each keeps its own progress, and may stop and go on by itself.  Without
+    ``log`` the messages go to Parquet files in the output folder.
+    """
+    out = out_dir or work_dir(spark, "feed_to_table")
+    log = log or MessageLog(f"{out}/log")
+    frames = table_stream(spark, f"{base_dir.rstrip('/')}/feed_frames.parquet", 1)
+    relay_to_log(spark, frames, log, f"{out}/_relay")
+    ingest_log(spark, log, f"{out}/raw", f"{out}/rejects", f"{out}/_ingest")
+    table = KeyedTable(f"{out}/raw")
+    return table.read(spark).select(*RAW_COLUMNS) if table.exists(spark) else spark.createDataFrame([], RAW_SCHEMA)
 
 
 # Running aggregates ------------------------------------------------------
@@ -252,10 +277,10 @@ def _replace_groups(
         # Kept for the merge's two passes: computing the batch twice would update the stream's state twice.
         rows = batch.select(*columns).persist()
         if partition_by:
-            upsert_partitions(spark, rows, path, list(key), [], list(columns), partition_by)
+            upsert(spark, rows, path, list(key), [], list(columns), partition_by)
         else:
             everything = rows.withColumn("_all", F.lit(0))
-            upsert_partitions(spark, everything, path, ["_all", *key], [], ["_all", *columns], "_all")
+            upsert(spark, everything, path, ["_all", *key], [], ["_all", *columns], "_all")
         rows.unpersist()
 
     return handle
@@ -272,7 +297,7 @@ def running_aggregate(
     """Keep a streaming aggregate current in the table at ``path``."""
     handle = _replace_groups(spark, path, key, aggregated.columns, partition_by)
     _start_batches(aggregated, handle, checkpoint, output_mode="update")
-    stored = spark.read.parquet(path) if table_exists(spark, path) else spark.createDataFrame([], aggregated.schema)
+    stored = spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], aggregated.schema)
     return stored.select(*aggregated.columns)
 
 
@@ -351,35 +376,25 @@ def stream_activity_spikes(
     hours_path, alerts_path = f"{out}/hours", f"{out}/alerts"
     c = changes(_raw_stream(spark, base_dir)).withColumn("hour_start", utc_hour_start(F.col("timestamp_event")))
     agg = c.groupBy("wiki", "hour_start").agg(F.count(F.lit(1)).alias("total_events"))
-    store_hours = _replace_groups(spark, hours_path, ["wiki", "hour_start"], agg.columns, None)
+    bucket = F.pmod(F.xxhash64("wiki"), F.lit(WIKI_BUCKETS)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_hours(batch, batch_id)
-        wikis = [r[0] for r in batch.select("wiki").distinct().collect()]
-        if not wikis:
+        # Kept for the merge's passes: computing the batch twice would update the stream's state twice.
+        hours = batch.withColumn("_bucket", bucket).persist()
+        touched = upsert(spark, hours, hours_path, ["_bucket", "wiki", "hour_start"], [], hours.columns, "_bucket")
+        hours.unpersist()
+        if touched.isEmpty():
             return
-        series = spark.read.parquet(hours_path).where(F.col("wiki").isin(wikis))
-        series = series.withColumn(
-            "hour_index", hour_index(F.col("hour_start"))
-        )
-        alerts = activity.score_spikes(series, window, threshold).withColumn("_wiki", F.col("wiki"))
-        # Wikis left without alerts must lose their old ones: write a marker row.
-        marker = spark.createDataFrame([(w,) for w in wikis], "_wiki string")
-        blank = marker.select(
-            F.lit(None).cast("string").alias("wiki"),
-            F.lit(None).cast("timestamp").alias("hour_start"),
-            F.lit(None).cast("bigint").alias("total_events"),
-            F.lit(None).cast("double").alias("trailing_mean"),
-            F.lit(None).cast("double").alias("trailing_std"),
-            F.lit(None).cast("double").alias("z_score"),
-            "_wiki",
-        )
-        _dynamic_overwrite(alerts.unionByName(blank), alerts_path, "_wiki")
+        series = in_partitions(spark.read.parquet(hours_path), touched)
+        series = series.withColumn("hour_index", hour_index(F.col("hour_start")))
+        alerts = activity.score_spikes(series, window, threshold).withColumn("_bucket", bucket)
+        # A row without a wiki for each bucket, so that one left without alerts loses its old ones.
+        _dynamic_overwrite(alerts.unionByName(touched, allowMissingColumns=True), alerts_path, "_bucket")
 
     _start_batches(agg, handle, f"{out}/_checkpoint", output_mode="update")
     cols = ["wiki", "hour_start", "total_events", "trailing_mean", "trailing_std", "z_score"]
-    if not table_exists(spark, alerts_path):
-        return activity.score_spikes(activity.hourly_series(spark.createDataFrame([], tables.raw_changes(spark, base_dir).schema)), window, threshold)
+    if not exists(spark, alerts_path):
+        return activity.score_spikes(activity.hourly_series(spark.createDataFrame([], RAW_SCHEMA)), window, threshold)
     return spark.read.parquet(alerts_path).where(F.col("wiki").isNotNull()).select(*cols)
 
 
@@ -407,7 +422,7 @@ def stream_editor_sessions(
         if not touched:
             return
         intervals = editors.change_intervals(points.drop("_bucket"), gap_seconds)
-        if table_exists(spark, path):
+        if exists(spark, path):
             stored = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
             done = {r[0] for r in stored.where(F.col("_applied") >= batch_id).select("_bucket").distinct().collect()}
             stored = stored.drop("_applied", "_bucket")
@@ -427,6 +442,6 @@ def stream_editor_sessions(
 
     raw = _raw_stream(spark, base_dir)
     _start_batches(raw, handle, f"{out}/_checkpoint")
-    if not table_exists(spark, path):
+    if not exists(spark, path):
         return editors.editor_sessions(spark.createDataFrame([], tables.raw_changes(spark, base_dir).schema), gap_seconds)
     return editors.finish_sessions(spark.read.parquet(path))
