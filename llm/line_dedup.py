@@ -9,6 +9,8 @@ out, as hashes; lines that share such a hash are one edit apart.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,20 +154,26 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     All rows stay, if need be with an empty text.  Null texts stay null with no
     lines.  Rows with the same id and text count as one document.
     """
-    gone = repeated_lines(docs, id_col, text_col).groupBy("row").agg(F.collect_set("line_no").alias("gone"))
-    gone = gone.withColumnRenamed("row", "gone_row")
+    taken = {c.lower() for c in docs.columns}
+    names = (f"{name}{i}" for i in count() for name in ("gone", "gone_row"))
+    gone_name, row_name = (next(n for n in names if n not in taken) for _ in range(2))
+    gone = repeated_lines(docs, id_col, text_col).groupBy(F.col("row").alias(row_name))
+    gone = gone.agg(F.collect_set("line_no").alias(gone_name))
     lines, text = F.split(column(text_col), "\n"), column(text_col)
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i)), "\n")
+    # Set difference looks at each line once, however many are gone.
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone_name)
+    # As the variable of a function the text is split once, not for each line.
+    kept = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(left, lambda i: F.get(all_lines, i)), "\n"))[0]
     return (
-        docs.join(gone, _row_key(id_col, text_col) == F.col("gone_row"), "left")
+        docs.join(gone, _row_key(id_col, text_col) == F.col(row_name), "left")
         .withColumns(
             {
                 "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("bigint"),
-                "n_removed": F.coalesce(F.size("gone"), F.lit(0)).cast("bigint"),
-                text_col: F.when(F.col("gone").isNull(), text).otherwise(kept),
+                "n_removed": F.coalesce(F.size(gone_name), F.lit(0)).cast("bigint"),
+                text_col: F.when(F.col(gone_name).isNull(), text).otherwise(kept),
             }
         )
-        .drop("gone", "gone_row")
+        .drop(gone_name, row_name)
     )
 
 

@@ -74,40 +74,49 @@ def randomness(text: str, quoted: bool) -> float:
     return min(1.0, entropy / 3)
 
 
-def _assigned_literals(text: str) -> Iterator[tuple[str, _Literal]]:
-    """(name, literal) for each assignment; names assigned to names pass their literals on.
+class _Value:
+    """What an assignment gave to its names: literals, and the values of other names."""
+
+    def __init__(self, sensitivity: float):
+        self.sensitivity, self.literals, self.sources = sensitivity, [], []
+
+
+def _assigned_literals(text: str) -> Iterator[tuple[_Literal, float]]:
+    """Each assigned literal with the sensitivity of the names that get it, also through other names.
 
     In `name: type = literal` the literal belongs to name.  As the colon may also
     end a label or a condition, it belongs to the word before the equals sign too.
     """
-    known: dict[str, list[_Literal]] = {}
+    known: dict[str, _Value] = {}
+    made: list[_Value] = []
     for line in _LINE.finditer(text):
         if "=" not in line.group() and ":" not in line.group():
             continue
-        targets, before, values = [], "", []
+        targets, before, value = [], "", None
         declared, depth = "", 0  # the name whose type may be under way, and the brackets open in it
         expects_value = after_quoted = False
         for lexeme in _LEXEME.finditer(text, line.start(), line.end()):
             kind, word = lexeme.lastgroup, lexeme.group()
             if kind == "assign":
                 names = [name for name in dict.fromkeys((declared, before)) if name]
-                targets, values, expects_value = names or targets, [], True
+                targets, value, expects_value = names or targets, None, True
                 declared, depth, before = before if word == ":" else "", 0, ""
             elif kind == "join":
-                expects_value = bool(values)
+                expects_value = value is not None
             elif kind in ("quoted", "bare"):
                 inner = word[1:-1] if kind == "quoted" else word
                 if not depth and (before and _NAME.fullmatch(inner) or kind == "quoted"):
                     declared = ""  # a value or several words, not a type
                 if expects_value and targets:
-                    if kind == "bare" and word in known:
-                        found = known[word]
+                    source = known.get(word) if kind == "bare" else None
+                    if value is None:
+                        value = _Value(max(map(name_sensitivity, targets)))
+                        made.append(value)
+                        known.update(dict.fromkeys(targets, value))
+                    if source:
+                        value.sources.append(source)
                     else:
-                        found = [_Literal(inner, lexeme.start() + (kind == "quoted"), kind == "quoted")]
-                    values = values + found
-                    for target in targets:
-                        known[target] = values
-                        yield from ((target, literal) for literal in found)
+                        value.literals.append(_Literal(inner, lexeme.start() + (kind == "quoted"), kind == "quoted"))
                 before, expects_value = inner if _NAME.fullmatch(inner) else "", False
             else:
                 depth += (word == "[") - (word == "]")
@@ -115,8 +124,13 @@ def _assigned_literals(text: str) -> Iterator[tuple[str, _Literal]]:
                     declared = ""
                 if word != "]" or not after_quoted:  # config["name"] = ... assigns to name
                     before = ""
-                values = []
+                value = None
             after_quoted = kind == "quoted"
+    # A value is made of earlier ones only, so going back passes each on once.
+    for value in reversed(made):
+        for source in value.sources:
+            source.sensitivity = max(source.sensitivity, value.sensitivity)
+        yield from ((literal, value.sensitivity) for literal in value.literals)
 
 
 def find_spans(text: str, least_score: float = 0.5) -> list[Span]:
@@ -124,14 +138,10 @@ def find_spans(text: str, least_score: float = 0.5) -> list[Span]:
     spans = set()
     if "=" in text or ":" in text:
         spans |= {Span("assign", *m.span(), 1.0) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6}
-        best: dict[_Literal, float] = {}
-        for name, literal in _assigned_literals(text):
-            if sensitivity := name_sensitivity(name):
-                score = sensitivity * randomness(literal.text, literal.quoted)
-                best[literal] = max(score, best.get(literal, 0.0))
-        spans |= {
-            Span("literal", x.start, x.start + len(x.text), score) for x, score in best.items() if score >= least_score
-        }
+        for x, sensitivity in _assigned_literals(text):
+            score = sensitivity * randomness(x.text, x.quoted) if sensitivity else 0.0
+            if score and score >= least_score:
+                spans.add(Span("literal", x.start, x.start + len(x.text), score))
     spans |= {Span("access", *m.span(), 1.0) for m in _ACCESS.finditer(text)}
     spans |= {Span("hex", *m.span(), 1.0) for m in _HEX.finditer(text)}
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from urllib.parse import quote
 
 import pyarrow as pa
 import tiktoken
@@ -58,13 +59,8 @@ def commit_batch(changes: DataFrame, path: str, batch_id: str) -> None:
     sums = changes.groupBy(*GROUP).agg(
         F.sum("sign").cast("bigint").alias("n_docs"), F.sum(F.col("sign") * F.col("n_tokens")).alias("n_tokens")
     )
-    (
-        sums.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
+    # Written to its own folder, so that a batch that has become empty replaces its old sums too.
+    sums.write.mode("overwrite").parquet(f"{path}/batch={quote(batch_id, safe='')}")
 
 
 def totals(spark: SparkSession, path: str) -> DataFrame:

@@ -41,10 +41,14 @@ class Node:
 
 @dataclass
 class Tree:
-    """The distinct vectors of a shard, the ids that have each, and the tree over them."""
+    """One vector for each distinct direction of a shard, the vectors that have it, and the tree over them.
+
+    Vectors that differ in length only are equally near to any query.  Sharing a
+    place, they are all found or none.  They are kept as (vectors, ids of each).
+    """
 
     vectors: np.ndarray
-    ids: list[np.ndarray]
+    members: list[list[tuple[np.ndarray, np.ndarray]]]
     root: Node
 
 
@@ -58,11 +62,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
-    """Index every vector; equal ones share one place in the tree."""
+    """Index every vector; those of one direction share one place in the tree."""
     distinct, which = np.unique(vectors, axis=0, return_inverse=True)
     order = np.lexsort((ids, which.ravel()))
     groups = np.split(ids[order], np.cumsum(np.bincount(which.ravel()))[:-1])
-    unit = _unit(distinct)
+    # Equal directions may differ in their last digits.
+    _, first, place = np.unique(np.round(_unit(distinct), 12) + 0.0, axis=0, return_index=True, return_inverse=True)
+    members = [[] for _ in first]
+    for vector, its_ids, at in zip(distinct, groups, place.ravel(), strict=True):
+        members[at].append((vector, its_ids))
+    unit = _unit(distinct[first])
 
     def split(rows: np.ndarray) -> Node:
         if len(rows) <= LEAF_ROWS:
@@ -81,7 +90,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
             farthest=(d[half - 1], d[-1]),
         )
 
-    return Tree(distinct, groups, split(np.arange(len(distinct))))
+    return Tree(distinct[first], members, split(np.arange(len(first))))
 
 
 def search_tree(tree: Tree, queries: np.ndarray, k: int, pruning: float) -> np.ndarray:
@@ -125,9 +134,10 @@ def _answers(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, pru
     found = search_tree(tree, queries, k + 1, pruning)  # one more, as the query itself may be here
     out = []
     for query, vector, rows in zip(query_ids, queries, found, strict=True):
-        rows = rows[rows >= 0]
-        scores = cosines(np.broadcast_to(vector, (len(rows), len(vector))), tree.vectors[rows])
-        near = [(-s, i) for s, row in zip(scores, rows, strict=True) for i in tree.ids[row][: k + 1] if i != query]
+        found_here = [member for row in rows[rows >= 0] for member in tree.members[row]]
+        held = np.array([x for x, _ in found_here]).reshape(-1, len(vector))
+        scores = cosines(np.broadcast_to(vector, held.shape), held)
+        near = [(-s, i) for s, (_, ids) in zip(scores, found_here, strict=True) for i in ids[: k + 1] if i != query]
         out += [(query, i, -s) for s, i in sorted(near)[:k]]
     types = (pa.int64(), pa.int64(), pa.float64())
     columns = zip(*out, strict=True) if out else ([], [], [])

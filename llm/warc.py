@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 
 from llm.frames import annotate
 
-_DROPPED = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+#: What begins a part without visible text, and what ends it.
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.IGNORECASE)
+_HIDDEN_ENDS = {
+    name: re.compile("-->" if name == "!--" else rf"</{name}\s*>", re.IGNORECASE)
+    for name in ("!--", "script", "style", "noscript", "template", "head")
+}
 _BREAK = re.compile(
     r"</?(?:p|br|div|title|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>", re.IGNORECASE
 )
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.IGNORECASE), re.compile(r"</title\s*>", re.IGNORECASE)
+_ANCHOR = re.compile(r"<a\b[^>]*", re.IGNORECASE)
+_HREF = re.compile(r"""\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 
 _RECORD = "array<struct<warc_type: string, record_id: string, refers_to: string, target_uri: string, headers: array<struct<name: string, value: string>>, block: string>>"
@@ -46,9 +52,42 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, headers, body
 
 
+def _without_hidden(page: str) -> str:
+    """page with a blank for each comment, script and the like; one that doesn't end stays.
+
+    An end that is missing once is missing for all that follow, so none is looked for twice.
+    """
+    kept, copied, at, endless = [], 0, 0, set()
+    while begin := _HIDDEN.search(page, at):
+        name, at = (begin[1] or begin[2]).lower(), begin.end()
+        if name in endless:
+            continue
+        if end := _HIDDEN_ENDS[name].search(page, at):
+            kept += [page[copied : begin.start()], " "]
+            copied = at = end.end()
+        else:
+            endless.add(name)
+    return "".join([*kept, page[copied:]])
+
+
+def page_title(page: str) -> str | None:
+    """The first title of an HTML page."""
+    begin = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = _TITLE_END.search(page, begin.end()) if begin else None
+    return html.unescape(page[begin.end() : end.start()]).strip() if end else None
+
+
+def page_links(page: str) -> list[str]:
+    """Where the links of an HTML page lead, in order."""
+    found = (_HREF.search(page, *tag.span()) for tag in _ANCHOR.finditer(page))
+    return [html.unescape(link[1]) for link in found if link]
+
+
 def page_text(page: str) -> str:
     """The visible text of an HTML page, one line per block."""
-    text = _TAG.sub("", _BREAK.sub("\n", _DROPPED.sub(" ", page)))
+    page = _without_hidden(page)
+    last = page.rfind(">") + 1  # no tag ends beyond
+    text = _TAG.sub("", _BREAK.sub("\n", page[:last])) + page[last:]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -63,15 +102,14 @@ def derive(record_id: str, target_uri: str, date: str, block: bytes) -> list[dic
     except LookupError:
         page = body.decode("utf-8", errors="replace")
     markup = "html" in content_type.lower() or not content_type
-    title = _TITLE.search(page) if markup else None
     source = {
         "status": status,
         "headers": [list(h) for h in headers],
         "block_digest": digest(block),
         "payload_digest": digest(body),
         "payload_length": len(body),
-        "title": html.unescape(title[1]).strip() if title else None,
-        "links": [html.unescape(x) for x in _LINK.findall(page)] if markup else [],
+        "title": page_title(page) if markup else None,
+        "links": page_links(page) if markup else [],
     }
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {record_id}')}>" for kind in ("metadata", "conversion")}
     records = []
