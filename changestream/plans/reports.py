@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from changestream.config import prepare_session
-from changestream.operators import activity, audits, editors, ingest, pages, relay, rollup, sketches, text
+from changestream.operators import activity, audits, editors, ingest, pages, profile, relay, rollup, sketches, text
 from changestream.sources import tables
 
 
@@ -39,6 +39,11 @@ def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.reject_summary(_messages(spark, base_dir))
 
 
+def event_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which JSON fields the message log carries, to catch changes of its schema."""
+    return profile.field_profile(_messages(spark, base_dir))
+
+
 def redelivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.redelivery_audit(_messages(spark, base_dir))
 

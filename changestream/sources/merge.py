@@ -53,6 +53,8 @@ class KeyedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition_by).parquet(self.location)
         if self.name:
+            # Catalogs keep a list of partitions, which lacks the new ones.
+            rows.sparkSession.catalog.recoverPartitions(self.name)
             rows.sparkSession.catalog.refreshTable(self.name)
 
 
