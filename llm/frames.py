@@ -43,7 +43,13 @@ def annotate(
     compute gets a batch with all columns of df.  keep names the columns of df
     to return (default: all).  An existing column of a new column's name gives
     way to the new one.
+
+    Limits the session's Arrow batches to ROWS_AT_ONCE rows, as long texts in many
+    rows would fill the memory on both sides.
     """
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(batch_rows)) <= ROWS_AT_ONCE:
+        df.sparkSession.conf.set(batch_rows, ROWS_AT_ONCE)
     added = T.StructType.fromDDL(fields)
     taken = {name.lower() for name in added.names}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
@@ -52,7 +58,7 @@ def annotate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, whole.num_rows, ROWS_AT_ONCE):  # long texts in many rows wouldn't fit in memory
+            for first in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(first, ROWS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + compute(batch), names)
 

@@ -126,11 +126,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines are compared without the blanks around them.  The earliest line, by
     document id and then position, stays, however many follow it.
     """
-    lines = docs.select(
-        column(id_col).alias("id"),
-        _row_key(id_col, text_col).alias("row"),
-        F.posexplode(F.split(column(text_col), "\n")).alias("line_no", "line"),
-    ).withColumn("line", F.trim("line"))
+    rows = docs.select(
+        column(id_col).alias("id"), _row_key(id_col, text_col).alias("row"), F.split(column(text_col), "\n").alias("lines")
+    )
+    # In a step of its own, so that the whole text isn't hashed anew for each of its lines.
+    lines = rows.select("id", "row", F.posexplode("lines").alias("line_no", "line")).withColumn("line", F.trim("line"))
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lines = lines.where((n_words >= LEAST_WORDS) | (F.length("line") >= LEAST_CHARS)).select(
         F.struct("id", "row", "line_no").alias("place"),
