@@ -6,7 +6,7 @@ Sizes and revision ids come from the stored event JSON (``length`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changestream.functions import json_int, seconds_between
@@ -42,6 +42,36 @@ def page_growth(raw: DataFrame) -> DataFrame:
     )
 
 
+def wiki_size_history(raw: DataFrame) -> DataFrame:
+    """Pages and bytes of each wiki at the end of every date on which one of its pages got a size.
+
+    A page keeps its size until its next change that states one.  So only what
+    each page's last size of a date adds to its size before is summed up; the
+    running totals then go over one row for each date of a wiki.
+    """
+    c = with_sizes(changes(raw).where(F.col("title").isNotNull())).where(F.col("len_new").isNotNull())
+    last = F.max_by("len_new", F.struct("timestamp_event", "source_event_id", "len_new"))
+    sizes = c.groupBy("wiki", "title", "event_date").agg(last.alias("size"))
+    before = F.lag("size").over(Window.partitionBy("wiki", "title").orderBy("event_date"))
+    steps = sizes.select(
+        "event_date",
+        "wiki",
+        before.isNull().cast("bigint").alias("new_pages"),
+        (F.col("size") - F.coalesce(before, F.lit(0))).alias("growth"),
+    )
+    daily = steps.groupBy("event_date", "wiki").agg(
+        F.sum("new_pages").alias("new_pages"), F.sum("growth").alias("growth_bytes")
+    )
+    so_far = Window.partitionBy("wiki").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "event_date",
+        "wiki",
+        F.sum("new_pages").over(so_far).alias("pages"),
+        F.sum("growth_bytes").over(so_far).alias("total_bytes"),
+        "growth_bytes",
+    )
+
+
 def largest_edits(raw: DataFrame, k: int = 10) -> DataFrame:
     """The k largest absolute size changes per (date, wiki)."""
     c = with_sizes(changes(raw))
@@ -169,6 +199,17 @@ SELECT wiki, title, count(*) AS changes, count(len_new) AS sized,
        arg_max(len_new, (timestamp_event, source_event_id)) FILTER (WHERE len_new IS NOT NULL) AS latest_length
 FROM sized WHERE title IS NOT NULL GROUP BY ALL"""
 
+WIKI_SIZE_HISTORY_SQL = f"""WITH {SIZES_CTE_SQL},
+known AS (SELECT * FROM sized WHERE title IS NOT NULL AND len_new IS NOT NULL),
+ends AS (
+    SELECT d.utc_date AS event_date, d.wiki, k.title,
+           arg_max(k.len_new, (k.timestamp_event, k.source_event_id, k.len_new)) AS size
+    FROM (SELECT DISTINCT utc_date, wiki FROM known) d JOIN known k ON k.wiki = d.wiki AND k.utc_date <= d.utc_date
+    GROUP BY ALL),
+totals AS (SELECT event_date, wiki, count(*) AS pages, CAST(sum(size) AS BIGINT) AS total_bytes FROM ends GROUP BY ALL)
+SELECT *, total_bytes - coalesce(lag(total_bytes) OVER (PARTITION BY wiki ORDER BY event_date), 0) AS growth_bytes
+FROM totals"""
+
 TOP_PAGES_SQL = f"""WITH {CHANGES_CTE_SQL}
 SELECT event_date, wiki, rank, title, changes FROM (
     SELECT utc_date AS event_date, wiki, title, count(*) AS changes,

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from changestream.config import prepare_session
-from changestream.operators import activity, audits, editors, ingest, pages, profile, relay, rollup, sketches, text
+from changestream.operators import activity, audits, editors, ingest, pages, profile, relay, reviews, rollup, sketches, text
 from changestream.sources import tables
 
 
@@ -212,6 +212,15 @@ def page_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.page_growth(_raw(spark, base_dir))
 
 
+def wiki_size_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.wiki_size_history(_raw(spark, base_dir))
+
+
+def page_review_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known of each change's page just before it, for models that must not look ahead."""
+    return reviews.page_review_history(_raw(spark, base_dir), tables.change_reviews(spark, base_dir))
+
+
 def largest_edits(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return pages.largest_edits(_raw(spark, base_dir), k)
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,3 +165,31 @@ def upsert(
     apply_merge(spark, folder, table)
     files.remove_own(spark, folder)
     return touched
+
+
+def remove_rows(spark: SparkSession, table: KeyedTable | str, gone: Column, partition_by: str = "event_date") -> None:
+    """Take the rows for which ``gone`` is true out of a table.
+
+    Only partitions that hold such rows are written, and by the same two steps
+    as a merge.  One that keeps no row is overwritten with none; its column
+    must be of a kind whose text needs no escaping in a path, such as a date.
+    """
+    table = KeyedTable(table) if isinstance(table, str) else table
+    finish_merges(spark, table)
+    stored = table.read(spark)
+    touched = touched_values(stored.where(gone), partition_by)
+    if touched.isEmpty():
+        return
+    kept = in_partitions(stored, touched).where(~F.coalesce(gone, F.lit(False)))
+    filled = touched_values(kept, partition_by)
+    if not filled.isEmpty():
+        folder = f"{table.location.rstrip('/')}/_merges/{partition_by}-{uuid.uuid4().hex}"
+        kept.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+        apply_merge(spark, folder, table)
+        files.remove_own(spark, folder)
+    nothing = spark.createDataFrame([], stored.drop(partition_by).schema)
+    for (value,) in touched.exceptAll(filled).collect():
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        nothing.write.mode("overwrite").parquet(f"{table.location.rstrip('/')}/{partition_by}={name}")
+    if table.name:
+        spark.catalog.refreshTable(table.name)

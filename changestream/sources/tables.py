@@ -42,3 +42,7 @@ def legacy_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "hourly_counts")
+
+
+def change_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "change_reviews")

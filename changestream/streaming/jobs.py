@@ -90,7 +90,7 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
-def _start_batches(
+def start_batches(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -173,7 +173,7 @@ def ingest_stream(
     """
     prepare_session(spark)
     handle = handler or ingest_batch_handler(spark, raw, rejects_path, progress_path)
-    _start_batches(messages, handle, checkpoint)
+    start_batches(messages, handle, checkpoint)
 
 
 def progress_stream(spark: SparkSession, messages: DataFrame, progress_path: str, checkpoint: str) -> None:
@@ -183,7 +183,7 @@ def progress_stream(spark: SparkSession, messages: DataFrame, progress_path: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         replace_batch(shape_messages(batch).agg(*ingest_metrics()), batch_id, progress_path)
 
-    _start_batches(messages, handle, checkpoint)
+    start_batches(messages, handle, checkpoint)
 
 
 def progress_totals(progress: DataFrame) -> DataFrame:
@@ -239,7 +239,7 @@ def relay_to_log(spark: SparkSession, frames: DataFrame, log: MessageLog, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.append(relay_frames(batch, log.topic), ["capture_file", "frame_no"], batch_id)
 
-    _start_batches(frames, handle, checkpoint)
+    start_batches(frames, handle, checkpoint)
 
 
 def ingest_log(spark: SparkSession, log: MessageLog, raw: KeyedTable | str, rejects_path: str, checkpoint: str) -> None:
@@ -296,7 +296,7 @@ def running_aggregate(
 ) -> DataFrame:
     """Keep a streaming aggregate current in the table at ``path``."""
     handle = _replace_groups(spark, path, key, aggregated.columns, partition_by)
-    _start_batches(aggregated, handle, checkpoint, output_mode="update")
+    start_batches(aggregated, handle, checkpoint, output_mode="update")
     stored = spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], aggregated.schema)
     return stored.select(*aggregated.columns)
 
@@ -391,7 +391,7 @@ def stream_activity_spikes(
         # A row without a wiki for each bucket, so that one left without alerts loses its old ones.
         _dynamic_overwrite(alerts.unionByName(touched, allowMissingColumns=True), alerts_path, "_bucket")
 
-    _start_batches(agg, handle, f"{out}/_checkpoint", output_mode="update")
+    start_batches(agg, handle, f"{out}/_checkpoint", output_mode="update")
     cols = ["wiki", "hour_start", "total_events", "trailing_mean", "trailing_std", "z_score"]
     if not exists(spark, alerts_path):
         return activity.score_spikes(activity.hourly_series(spark.createDataFrame([], RAW_SCHEMA)), window, threshold)
@@ -441,7 +441,7 @@ def stream_editor_sessions(
         _dynamic_overwrite(merged, path, "_bucket")
 
     raw = _raw_stream(spark, base_dir)
-    _start_batches(raw, handle, f"{out}/_checkpoint")
+    start_batches(raw, handle, f"{out}/_checkpoint")
     if not exists(spark, path):
         return editors.editor_sessions(spark.createDataFrame([], tables.raw_changes(spark, base_dir).schema), gap_seconds)
     return editors.finish_sessions(spark.read.parquet(path))

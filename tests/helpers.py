@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["raw_changes", "feed_messages", "feed_frames", "legacy_changes", "hourly_counts"]
+TABLES = ["raw_changes", "feed_messages", "feed_frames", "legacy_changes", "hourly_counts", "change_reviews"]
 
 
 def duck(base_dir: str, sql: str) -> list[tuple]:

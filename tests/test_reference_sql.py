@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changestream.operators import activity, audits, editors, pages, rollup, text
+from changestream.operators import activity, audits, editors, pages, reviews, rollup, text
 from changestream.plans import maintenance, pipeline, reports
 from tests.helpers import assert_same_rows, duck
 
@@ -26,6 +26,8 @@ CASES = [
     ("editor_activity_histogram", reports.editor_activity_histogram, editors.EDITOR_ACTIVITY_HISTOGRAM_SQL),
     ("top_bots", reports.top_bots, editors.TOP_BOTS_SQL),
     ("page_growth", reports.page_growth, pages.PAGE_GROWTH_SQL),
+    ("wiki_size_history", reports.wiki_size_history, pages.WIKI_SIZE_HISTORY_SQL),
+    ("page_review_history", reports.page_review_history, reviews.PAGE_REVIEW_HISTORY_SQL),
     ("top_pages", reports.top_pages, pages.TOP_PAGES_SQL),
     ("comment_terms", reports.comment_terms, text.COMMENT_TERMS_SQL),
     ("legacy_quality_report", reports.legacy_quality_report, audits.LEGACY_QUALITY_REPORT_SQL),
