@@ -1,7 +1,9 @@
 """Keeps token totals by source, language and tokenizer version up to date from changes alone.
 
-A batch of changes is stored as signed sums under its own id.  Totals are the
-sum over batches, so late, repeated and out-of-order batches all end up right.
+Every commit of a batch stores the batch's signed sums and the totals after it.
+New totals are the last ones and the difference to what the same batch brought
+before, so a repeated batch changes nothing and a corrected one only what differs.
+Neither documents nor other batches are read again.
 """
 
 from __future__ import annotations
@@ -15,10 +17,12 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changestream.sources import files
 from llm.frames import annotate
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP = ["source", "lang", "tokenizer"]
+SUMS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint"
 
 
 @lru_cache(maxsize=2)
@@ -54,16 +58,44 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return deleted(before).unionByName(inserted(after))
 
 
+def _finished(spark: SparkSession, commits: list[str]) -> str | None:
+    """The last of these commits' folders that has its totals."""
+    return next((c for c in reversed(commits) if files.exists(spark, f"{c}/totals/_SUCCESS")), None)
+
+
+def _add_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+
+
 def commit_batch(changes: DataFrame, path: str, batch_id: str) -> None:
-    """Store one batch's signed sums.  Committing the same id again replaces them."""
-    sums = changes.groupBy(*GROUP).agg(
-        F.sum("sign").cast("bigint").alias("n_docs"), F.sum(F.col("sign") * F.col("n_tokens")).alias("n_tokens")
-    )
-    # Written to its own folder, so that a batch that has become empty replaces its old sums too.
-    sums.write.mode("overwrite").parquet(f"{path}/batch={quote(batch_id, safe='')}")
+    """Bring the totals in path up to date with one batch of changes.
+
+    Committing an id again puts the new changes in the place of the old, also
+    when there are none left.  Repeated rows of changes count as often as they
+    come; null groups are groups of their own.  A commit that broke off counts
+    for nothing and can be repeated.  One job at a time may commit.
+    """
+    spark = changes.sparkSession
+    before = files.children(spark, path)  # in order, as their names start with a number
+    name = quote(batch_id, safe="")
+    number = int(before[-1].rpartition("/")[2].partition("-")[0]) + 1 if before else 0
+    folder = f"{path.rstrip('/')}/{number:012d}-{name}"
+    signed = changes.select(*GROUP, F.col("sign").cast("bigint").alias("n_docs"), (F.col("sign") * F.col("n_tokens")).alias("n_tokens"))
+    _add_up(signed).write.parquet(f"{folder}/sums")
+
+    def read(part: str) -> DataFrame:
+        return spark.read.schema(SUMS).parquet(part)
+
+    after = read(f"{folder}/sums")
+    if replaced := _finished(spark, [c for c in before if c.rpartition("/")[2].partition("-")[2] == name]):
+        after = after.unionByName(read(f"{replaced}/sums").withColumns({c: -F.col(c) for c in ("n_docs", "n_tokens")}))
+    if last := _finished(spark, before):
+        after = after.unionByName(read(f"{last}/totals"))
+    # A group that has lost all its documents goes.
+    _add_up(after).where("n_docs <> 0 or n_tokens <> 0").write.parquet(f"{folder}/totals")
 
 
 def totals(spark: SparkSession, path: str) -> DataFrame:
-    """Documents and tokens in each group that has documents."""
-    sums = spark.read.parquet(path).groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-    return sums.where("n_docs <> 0 or n_tokens <> 0")
+    """Documents and tokens in each group that has documents, as of the last finished commit; none without one."""
+    last = _finished(spark, files.children(spark, path))
+    return spark.read.schema(SUMS).parquet(f"{last}/totals") if last else spark.createDataFrame([], SUMS)

@@ -55,3 +55,25 @@ def test_a_batch_that_becomes_empty_takes_its_sums_along(spark, out_dir):
     assert [r.n_tokens for r in token_rollup.totals(spark, f"{out_dir}/sums").collect()] == [7]
     token_rollup.commit_batch(changes.limit(0), f"{out_dir}/sums", "a/1")
     assert token_rollup.totals(spark, f"{out_dir}/sums").collect() == []
+
+
+def test_totals_are_kept_by_differences(spark, out_dir, monkeypatch):
+    path = f"{out_dir}/sums"
+    assert token_rollup.totals(spark, path).collect() == []
+
+    def commit(batch, *rows):
+        fields = "source string, lang string, tokenizer string, sign int, n_tokens bigint"
+        token_rollup.commit_batch(spark.createDataFrame(rows, fields), path, batch)
+        return sorted(tuple(r)[1:] for r in token_rollup.totals(spark, path).collect())
+
+    assert commit("a", ("s", "en", "v", 1, 7), ("s", "en", "v", 1, 7)) == [("en", "v", 2, 14)]
+    assert commit("b", ("s", "de", "v", 1, 0), ("s", "en", "v", -1, 7)) == [("de", "v", 1, 0), ("en", "v", 1, 7)]
+    corrected = [("de", "v", 1, 0), ("en", "v", 2, 9)]
+    assert commit("a", ("s", "en", "v", 1, 7), ("s", "en", "v", 1, 4), ("s", "en", "v", 1, 5)) == corrected
+    with monkeypatch.context() as patch:  # the job dies between a batch's sums and the new totals
+        patch.setattr(token_rollup, "_finished", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            commit("b", ("s", "fr", "v", 1, 1))
+    assert sorted(tuple(r)[1:] for r in token_rollup.totals(spark, path).collect()) == corrected
+    assert commit("c") == corrected
+    assert commit("b", ("s", "fr", "v", 1, 1)) == [("en", "v", 3, 16), ("fr", "v", 1, 1)]
