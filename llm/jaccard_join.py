@@ -4,20 +4,26 @@ The Jaccard distance is a metric, but most documents lie at distance one from
 any pivot, so pivots alone can't spread a corpus over tasks.  The join first
 brings together what could be near: if two sets differ in few shingles and all
 shingles are dealt into more parts than that, one part must be equal in both.
-What shares a part forms a region.  Regions are joined in memory around pivots:
-each member goes to its nearest pivot and, near a boundary, to further ones;
-these smaller regions are joined the same way.
+What shares a part forms a region.  A region is joined around pivots: each member
+goes to its nearest pivot and, near a boundary, to further ones; these smaller
+regions are joined the same way.  Spark spreads regions too large for one task
+so, small ones are joined in memory.  Members linked to the same pivot are known
+to hang together and aren't compared with each other again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from llm.frames import annotate, column, saved
 from llm.graph import components, stars
@@ -27,6 +33,8 @@ SLICE_BYTES = 4 << 20
 #: Part signatures that one grouping task handles, and members that one joining task compares.
 SIGNATURES_A_TASK = 4_000_000
 REGION_MEMBERS = 2_000
+#: Pivots that spread a region larger than that.
+SPREADING_PIVOTS = 100
 #: Parts that a large set is dealt into at least, over all deals, below 90 percent.
 DEALT_PARTS = 110
 _PIVOTS = 4
@@ -154,7 +162,8 @@ def _candidate_pairs(texts: DataFrame, words: int, percent: int, total: int) ->
 class Region:
     """Sets to be joined in memory, and which of them are known to hang together."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+    def __init__(self, sets: list[np.ndarray], percent: int, known: np.ndarray) -> None:
+        """Sets with equal values in known hang together from the start."""
         self.sizes = np.array([len(s) for s in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
         distinct, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -162,7 +171,8 @@ class Region:
         self._held = np.zeros(len(distinct), dtype=bool)
         self.percent = percent
         self.radius = 1 - percent / 100 + 1e-9
-        self.label = np.arange(len(sets))
+        _, first, which = np.unique(known, return_index=True, return_inverse=True)
+        self.label = first[which]
 
     def overlaps(self, one: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sizes of the intersection and union of one set with each of rows."""
@@ -207,29 +217,137 @@ class Region:
             self.link(rows[i], rows[i + 1 : end])
 
 
+def _region_of(group: pa.Table, percent: int) -> Region:
+    sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in group["shingles"]]
+    return Region(sets, percent, pc.coalesce(group["known"], group["key"]).to_numpy())
+
+
+def _open_pairs(placed: DataFrame, *by: str) -> DataFrame:
+    """members of each region, and open: twice its pairs that aren't known to hang together."""
+    alike = placed.groupBy(*by, "known").agg(F.count("*").cast("double").alias("n"))
+    settled = F.when(F.col("known").isNull(), F.col("n")).otherwise(F.col("n") * F.col("n"))
+    return alike.groupBy(*by).agg(F.sum("n").alias("members"), (F.sum("n") * F.sum("n") - F.sum(settled)).alias("open"))
+
+
+def _around_pivots(sets: DataFrame, large: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Members of large regions with the smaller regions that they go to.
+
+    Returns region, key, known, near (keys of pivots, and 0 for the region far
+    from all; empty for the copies of pivots that each task gets) and root, a
+    set that the row hangs together with.
+
+    With r the largest distance of a link, the pivot nearest to one linked set is
+    at most 2r further from the other than its own.  Only members up to 1 - 3r
+    from a pivot go by this rule, as sets that share nothing with any pivot
+    would go to all.  Links that reach beyond are between members of the far
+    region, which begins r earlier.
+    """
+    pieces = F.ceil(F.col("members") / REGION_MEMBERS).cast("int")
+    drawn = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("key", F.lit(turn)), "key"))
+    pivots = large.withColumn("place", drawn).where(F.col("place") <= SPREADING_PIVOTS)
+    piece = F.pmod(F.xxhash64("key"), pieces).cast("int")
+    rows = large.select("region", "key", "known", F.lit(0).alias("is_pivot"), piece.alias("piece")).unionByName(
+        pivots.select("region", "key", "known", F.lit(1).alias("is_pivot"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+    )
+
+    def measure(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("is_pivot", "descending"), ("key", "ascending")])
+        keys, is_pivot = group["key"].to_numpy(), group["is_pivot"].to_numpy() == 1
+        region, everyone = _region_of(group, percent), np.arange(len(keys))
+        distances = np.array([1 - np.divide(*region.overlaps(p, everyone)) for p in np.flatnonzero(is_pivot)])
+        for p in np.flatnonzero(is_pivot):
+            region.link(p, everyone)
+        nearest, edge = distances.min(axis=0), 1 - 3 * region.radius
+        near = (distances <= nearest + 2 * region.radius) & (nearest <= edge)
+        near = np.vstack((near, nearest > edge - region.radius)).T & ~is_pivot[:, None]
+        # All tasks name what hangs together after the least pivot or older name in it.
+        unnamed = np.iinfo(np.int64).max
+        names = np.where(is_pivot | group["known"].is_valid().to_numpy(), pc.coalesce(group["known"], group["key"]).to_numpy(), unnamed)
+        least = np.full(len(keys), unnamed)
+        np.minimum.at(least, region.label, names)
+        known = least[region.label]
+        ends = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
+        return pa.table(
+            {
+                "region": group["region"],
+                "key": keys,
+                "known": pa.array(known, mask=known == unnamed),
+                "near": pa.ListArray.from_arrays(ends, np.append(keys[is_pivot], 0)[np.nonzero(near)[1]]),
+                "root": keys[region.label],
+            }
+        )
+
+    schema = "region bigint, key bigint, known bigint, near array<bigint>, root bigint"
+    return sets.join(rows, "key").groupBy("region", "piece").applyInArrow(measure, schema)
+
+
+def _spread(sets: DataFrame, regions: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Split regions until they are small.
+
+    Returns the sets, the regions left to join (region, key, known, members,
+    open) and links found on the way.  Two linked sets without the same known
+    share a region.  A region stays as it is if pivots would save less than a
+    fifth of its open pairs.
+    """
+    columns = ["region", "key", "known", "members", "open"]
+    placed = regions.select(F.col("component").alias("region"), F.col("node").alias("key"), F.lit(None).cast("bigint").alias("known"))
+    ready, links = [], []
+    for turn in count():
+        placed = placed.join(_open_pairs(placed, "region"), "region").where("open > 0").select(columns).transform(saved)
+        ready.append(placed.where(F.col("members") <= REGION_MEMBERS))
+        large = placed.where(F.col("members") > REGION_MEMBERS)
+        if large.isEmpty():
+            return sets, reduce(DataFrame.unionByName, ready), links
+        if not turn:
+            sets = sets.transform(saved)  # read in every turn
+        around = _around_pivots(sets, large, percent, turn).transform(saved)
+        links.append(around.where("root <> key").select(F.col("root").alias("a"), F.col("key").alias("b")))
+        members = around.where(F.size("near") > 0).select("region", "key", "known", "near")
+        parts = members.select("region", "key", "known", F.explode("near").alias("pivot"))
+        left = _open_pairs(parts, "region", "pivot").groupBy("region").agg(F.sum("open").alias("left"))
+        judged = _open_pairs(members, "region").join(left, "region").transform(saved)
+        ready.append(members.join(judged.where("5 * left > 4 * open"), "region").select(columns))
+        placed = parts.join(judged.where("5 * left <= 4 * open"), "region").select(
+            F.xxhash64("region", "pivot").alias("region"), "key", "known"
+        )
+
+
 def _links(candidates: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that tie together linked sets; candidates has key and shingles, regions node and component.
 
-    Regions over REGION_MEMBERS are cut into blocks, and every two blocks meet in a task.
+    Regions that stay larger than REGION_MEMBERS are cut into blocks, and every
+    two blocks meet in a task, but for those whose members all hang together.
     """
-    sizes = regions.groupBy("component").count()
-    blocks = F.ceil(F.col("count") / REGION_MEMBERS).cast("int")
-    placed = regions.join(sizes, "component").select(
-        F.col("node").alias("key"), "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own")
+    sets, placed, links = _spread(candidates, regions, percent)
+    placed = placed.withColumn("kind", F.when(F.col("members") > REGION_MEMBERS, F.col("known")))
+    kinds = placed.groupBy("region", "kind").agg(F.ceil(F.count("*") / REGION_MEMBERS).cast("int").alias("blocks"))
+    in_region = Window.partitionBy("region")
+    kinds = kinds.select(
+        F.col("region").alias("of"),
+        F.col("kind").alias("like"),
+        "blocks",
+        F.sum("blocks").over(in_region).cast("int").alias("all"),
+        (F.sum("blocks").over(in_region.orderBy("kind").rowsBetween(Window.unboundedPreceding, 0)) - F.col("blocks")).cast("int").alias("first"),
+    )
+    met = F.filter(
+        F.sequence(F.lit(0), F.col("all") - 1),
+        lambda other: F.col("kind").isNull() | (other < F.col("first")) | (other >= F.col("first") + F.col("blocks")),
     )
-    met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    tasks = placed.select("*", met).select(
-        "key", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
+    own = F.col("first") + F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    tasks = placed.join(kinds, (F.col("region") == F.col("of")) & F.col("kind").eqNullSafe(F.col("like")))
+    tasks = tasks.select("key", "known", "region", own.alias("own"), F.explode(met).alias("other")).select(
+        "key", "known", "region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
     )
 
     def join(group: pa.Table) -> pa.Table:
         keys = group["key"].to_numpy()
-        region = Region([np.frombuffer(x.as_py(), dtype=np.uint64) for x in group["shingles"]], percent)
+        region = _region_of(group, percent)
         region.join(np.argsort(keys))
-        _, first, which = np.unique(region.label, return_index=True, return_inverse=True)
-        return pa.table({"a": keys, "b": keys[first][which]}).filter(pa.array(keys != keys[first][which]))
+        roots = keys[region.label]
+        return pa.table({"a": keys, "b": roots}).filter(pa.array(keys != roots))
 
-    return candidates.join(tasks, "key").groupBy("component", "i", "j").applyInArrow(join, "a bigint, b bigint")
+    found = sets.join(tasks, "key").groupBy("region", "i", "j").applyInArrow(join, "a bigint, b bigint")
+    return reduce(DataFrame.unionByName, links, found)
 
 
 def _labelled(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:

@@ -129,6 +129,30 @@ def test_near_copies_like_all_pairs(spark, monkeypatch, percent):
     assert [(r["n_shingles"], r["component_id"]) for r in got] == [(len(s), c) for s, c in zip(sets, label, strict=True)]
 
 
+def test_pivots_spread_a_large_region(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "REGION_MEMBERS", 60)
+    monkeypatch.setattr(jaccard_join, "SPREADING_PIVOTS", 40)
+    r = random.Random(3)
+    # Stretches of one line of numbers: near ones overlap, far ones don't.  A third are copies of one, nearly.
+    starts = [r.randrange(6000) for _ in range(400)]
+    sets = [set(range(a, a + 100)) for a in starts] + [set(range(100)) - {r.randrange(100), r.randrange(100)} for _ in range(200)]
+    rows = [(i, np.array(sorted(s), dtype=np.uint64).tobytes()) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "key bigint, shingles binary")
+    one_region = table.select(F.col("key").alias("node"), F.lit(0).cast("bigint").alias("component"))
+    _, left, _ = jaccard_join._spread(table, one_region, 90)
+    assert left.groupBy("region").agg(F.first("open").alias("open")).agg(F.sum("open")).first()[0] < len(sets) ** 2 / 8
+
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    found = jaccard_join.components(jaccard_join._links(table, one_region, 90)).collect()
+    got = {row["node"]: row["component"] for row in found}
+    assert [got.get(i, i) for i in range(len(sets))] == label
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     a, b, c = (some_words(seed, 50, 10_000) for seed in (1, 2, 3))
     rows = [(1, a), (1, a), (2, a + " end"), (2, b), (3, c), (4, c), (4, c), (None, b + " end"), (5, None), (6, "")]
