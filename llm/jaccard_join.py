@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from llm.frames import annotate, column, saved
+from llm.frames import annotate, column, saved, stored
 from llm.graph import components, stars
 from llm.words import NON_BLANK, hash_words, mix, pieces, string_buffers
 
@@ -293,19 +293,20 @@ def _spread(sets: DataFrame, regions: DataFrame, percent: int) -> tuple[DataFram
     placed = regions.select(F.col("component").alias("region"), F.col("node").alias("key"), F.lit(None).cast("bigint").alias("known"))
     ready, links = [], []
     for turn in count():
-        placed = placed.join(_open_pairs(placed, "region"), "region").where("open > 0").select(columns).transform(saved)
+        # Stored rather than checkpointed, as a checkpoint keeps size estimates that multiply with every turn's joins.
+        placed = stored(placed.join(_open_pairs(placed, "region"), "region").where("open > 0").select(columns), "regions")
         ready.append(placed.where(F.col("members") <= REGION_MEMBERS))
         large = placed.where(F.col("members") > REGION_MEMBERS)
         if large.isEmpty():
             return sets, reduce(DataFrame.unionByName, ready), links
         if not turn:
             sets = sets.transform(saved)  # read in every turn
-        around = _around_pivots(sets, large, percent, turn).transform(saved)
+        around = stored(_around_pivots(sets, large, percent, turn), "regions")
         links.append(around.where("root <> key").select(F.col("root").alias("a"), F.col("key").alias("b")))
         members = around.where(F.size("near") > 0).select("region", "key", "known", "near")
         parts = members.select("region", "key", "known", F.explode("near").alias("pivot"))
         left = _open_pairs(parts, "region", "pivot").groupBy("region").agg(F.sum("open").alias("left"))
-        judged = _open_pairs(members, "region").join(left, "region").transform(saved)
+        judged = stored(_open_pairs(members, "region").join(left, "region"), "regions")
         ready.append(members.join(judged.where("5 * left > 4 * open"), "region").select(columns))
         placed = parts.join(judged.where("5 * left <= 4 * open"), "region").select(
             F.xxhash64("region", "pivot").alias("region"), "key", "known"
