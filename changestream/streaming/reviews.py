@@ -12,7 +12,10 @@ from changestream.sources.files import exists, remove_own
 from changestream.sources.merge import in_partitions, upsert
 from changestream.streaming.jobs import start_batches, table_stream
 
-BOARD = "event_date date, wiki string, changes bigint, reviewed bigint, objected bigint, objected_share double"
+# Buckets of dates that statuses and board are partitioned into; files for each date would be many and tiny.
+DATE_BUCKETS = 64
+
+BOARD = "event_date date, wiki string, changes bigint, reviewed bigint, objected bigint, objected_share double, _bucket int"
 
 
 def change_statuses(changes: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -34,24 +37,26 @@ def review_board(spark: SparkSession, changes: DataFrame, reviews: DataFrame, pa
     """Keep the board below ``path`` current until both streams are read; returns it.
 
     After each micro-batch the statuses that it changed are merged into a table by
-    change, and the board's dates that they belong to are counted anew from it.
+    change, and the board's dates in their buckets are counted anew from it.
     A repeated batch writes the same again.
     """
     statuses, board = f"{path}/statuses", f"{path}/board"
+    bucket = F.pmod(F.xxhash64("event_date"), F.lit(DATE_BUCKETS)).cast("int")
+    statuses_by_change = change_statuses(changes, reviews).withColumn("_bucket", bucket)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Written for the merge's passes: computing the batch twice would update the stream's state twice.
         folder = work_dir(spark, "review-batch")
         batch.write.parquet(folder)
         rows = spark.read.schema(batch.schema).parquet(folder)
-        touched = upsert(spark, rows, statuses, ["event_date", *REVIEWED_CHANGE], [], rows.columns)
+        touched = upsert(spark, rows, statuses, ["_bucket", *REVIEWED_CHANGE], [], rows.columns, "_bucket")
         remove_own(spark, folder)
         if not touched.isEmpty():
-            counted = review_status(in_partitions(spark.read.parquet(statuses), touched))
+            counted = review_status(in_partitions(spark.read.parquet(statuses), touched)).withColumn("_bucket", bucket)
             writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("event_date").parquet(board)
+            writer.partitionBy("_bucket").parquet(board)
 
-    start_batches(change_statuses(changes, reviews), handle, f"{path}/_checkpoint", output_mode="update")
+    start_batches(statuses_by_change, handle, f"{path}/_checkpoint", output_mode="update")
     found = spark.read.schema(BOARD).parquet(board) if exists(spark, board) else spark.createDataFrame([], BOARD)
     return found.select("event_date", "wiki", "changes", "reviewed", "objected", "objected_share")
 
@@ -59,5 +64,5 @@ def review_board(spark: SparkSession, changes: DataFrame, reviews: DataFrame, pa
 def stream_review_status(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per date and wiki, how much is reviewed and objected to, from streams of ``raw_changes`` and ``change_reviews``."""
     base = base_dir.rstrip("/")
-    changes, reviews = (table_stream(spark, f"{base}/{name}.parquet", 1) for name in ("raw_changes", "change_reviews"))
+    changes, reviews = (table_stream(spark, f"{base}/{name}.parquet") for name in ("raw_changes", "change_reviews"))
     return review_board(spark, changes, reviews, out_dir or work_dir(spark, "review_status"))
