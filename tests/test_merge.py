@@ -83,3 +83,11 @@ def test_named_tables_show_new_partitions(spark, out_dir):
         ]
         assert spark.table("made_up.changes").count() == 3
         assert spark.table("made_up.old_changes").count() == 0
+
+
+def test_rows_of_a_busy_partition_are_not_gathered_to_find_it(spark, out_dir):
+    spark.createDataFrame([("a1", 1), ("a1", 2), ("b1", 3), (None, 4)], "day string, n int").write.parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    found = merge.in_partitions(rows, merge.touched_values(rows.where("day is null or n < 3"), "day"))
+    assert sorted(r.n for r in found.collect()) == [1, 2, 4]
+    assert "hashpartitioning" not in found._jdf.queryExecution().toString()
