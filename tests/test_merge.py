@@ -91,3 +91,14 @@ def test_rows_of_a_busy_partition_are_not_gathered_to_find_it(spark, out_dir):
     found = merge.in_partitions(rows, merge.touched_values(rows.where("day is null or n < 3"), "day"))
     assert sorted(r.n for r in found.collect()) == [1, 2, 4]
     assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
+def test_a_table_of_many_partitions_is_listed_by_few_tasks(spark, out_dir):
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    put(spark, f"{out_dir}/table", [(f"d{i}", "x", None, 0) for i in range(40)])
+    before = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "list the table")
+    merge.KeyedTable(f"{out_dir}/table").read(spark)
+    stages = [s for j in before.getJobIdsForGroup("listing") for s in before.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and all(before.getStageInfo(s).numTasks <= 32 for s in stages)
