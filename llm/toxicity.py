@@ -24,7 +24,8 @@ TELLING_WORDS = 600
 FOLDS = 4
 #: A word counts as a whole and by its first bytes, which inflected forms share.
 STEM_BYTES = (None, 4, 5, 6, 7)
-_SLICE_BYTES = 2 << 20
+#: Text that a task takes apart at once; its words and stems need some hundred times the room.
+_SLICE_BYTES = 1 << 19
 
 
 def _vocabulary(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from llm import line_dedup, secret_scan, token_rollup, vector_search, warc
+from llm import line_dedup, secret_scan, token_rollup, toxicity, vector_search, warc
 
 
 @pytest.mark.parametrize("line", ["i = i + 1", "x = x + x", 'x = x + "Zq81xkd92hHq"', "a = b\nb = a"])
@@ -77,3 +79,12 @@ def test_totals_are_kept_by_differences(spark, out_dir, monkeypatch):
     assert sorted(tuple(r)[1:] for r in token_rollup.totals(spark, path).collect()) == corrected
     assert commit("c") == corrected
     assert commit("b", ("s", "fr", "v", 1, 1)) == [("en", "v", 3, 16), ("fr", "v", 1, 1)]
+
+
+def test_matching_words_needs_little_memory_for_many_texts():
+    texts = pa.array(["some words of a text " * 50] * 4000)
+    tracemalloc.start()
+    toxicity._presence(texts, np.arange(5))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40 << 20
