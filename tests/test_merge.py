@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from changestream.sources import merge
 
@@ -102,3 +105,18 @@ def test_a_table_of_many_partitions_is_listed_by_few_tasks(spark, out_dir):
     stages = [s for j in before.getJobIdsForGroup("listing") for s in before.getJobInfo(j).stageIds]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert stages and all(before.getStageInfo(s).numTasks <= 32 for s in stages)
+
+
+def test_partitions_are_emptied_side_by_side(spark, out_dir, monkeypatch):
+    path = f"{out_dir}/table"
+    put(spark, path, [(f"d{i}", "x", None, 0) for i in range(20)])
+    threads, write = set(), DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        threads.add(threading.get_ident())
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    merge.remove_rows(spark, path, F.col("day") != "d7", "day")
+    assert held(spark, path) == [("d7", "x", None)]
+    assert len(threads) > 2
