@@ -8,8 +8,8 @@ from unittest.mock import patch
 
 import pytest
 
-from changestream.operators import reviews
-from changestream.plans import maintenance
+from changestream.operators import learning, reviews
+from changestream.plans import maintenance, models
 from changestream.schemas import MESSAGE_SCHEMA, RAW_COLUMNS, ROLLUP_SCHEMA
 from changestream.sources import merge
 from changestream.streaming.reviews import stream_review_status
@@ -153,3 +153,13 @@ def test_the_board_is_the_same_whichever_stream_comes_first(spark, sf0001, out_d
         rows.repartition(3 if name == late else 1).write.parquet(f"{out_dir}/{name}.parquet")
     got = stream_review_status(spark, out_dir)
     assert_same_rows(got.collect(), duck(sf0001, reviews.REVIEW_STATUS_SQL))
+
+
+def test_features_of_changes_are_joined_once(spark, sf0001, monkeypatch):
+    def fit(pipe, train, name):
+        raise InterruptedError(train._jdf.queryExecution().toString())
+
+    monkeypatch.setattr(learning, "fit_stored", fit)
+    with pytest.raises(InterruptedError) as plan:
+        models.vandalism_classifier(spark, sf0001)
+    assert "Join" not in str(plan.value)
