@@ -58,20 +58,32 @@ class _Ragged:
         return self._values[at], sizes
 
 
+def _specification(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    if spec["model"]["end_of_word_suffix"] != WORD_END:
+        raise ValueError(f"{path} has no word-end tokens")
+    return spec
+
+
+def _numbered_tokens(spec: dict) -> np.ndarray:
+    """Each token at the place of its id."""
+    ids = [*spec["model"]["vocab"].items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]
+    tokens = np.full(max(i for _, i in ids) + 1, "", dtype=object)
+    for token, i in ids:
+        tokens[i] = token
+    return tokens
+
+
 class WordPairEncoder:
     """Token ids of texts under a tokenizer file with word-end tokens and ranked merges."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        if spec["model"]["end_of_word_suffix"] != WORD_END:
-            raise ValueError(f"{path} has no word-end tokens")
+        spec = _specification(path)
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
-        self.tokens = np.full(max(*self.ids.values(), *self._special.values()) + 1, "", dtype=object)
-        for token, i in chain(self.ids.items(), self._special.items()):
-            self.tokens[i] = token
+        self.tokens = _numbered_tokens(spec)
         self._longest_matches = ahocorasick.Automaton()
         for token, i in self.ids.items():
             self._longest_matches.add_word(token.removesuffix(WORD_END) + "\n" * token.endswith(WORD_END), i)
@@ -231,6 +243,12 @@ def _encoder(path: str) -> WordPairEncoder:
     return WordPairEncoder(path)
 
 
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> np.ndarray:
+    """All that decoding needs; it often has a process of its own, which an encoder would only fill."""
+    return _numbered_tokens(_specification(path))
+
+
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file in folder, by default the one named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -254,7 +272,7 @@ def decode(encoded: DataFrame, path: str, ids_col: str = "token_ids") -> DataFra
     """Add decoded, the tokens of each row joined by blanks; null for null ids."""
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids, tokens = batch.column(ids_col), _encoder(path).tokens
+        ids, tokens = batch.column(ids_col), _tokens(path)
         texts = [None if x.values is None else " ".join(tokens[x.values.to_numpy(zero_copy_only=False)]) for x in ids]
         return [pa.array(texts, pa.string())]
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.frames import annotate, column, column_of, saved, sha256_of_list
-from llm.words import ALPHANUMERIC, hash_words, pieces, string_buffers
+from llm.words import ALPHANUMERIC, hash_by_pieces, hash_words, pieces, string_buffers
 
 SHARD_BYTES = 4 << 20
 BLOCK_WORDS = 1 << 20
@@ -107,7 +107,7 @@ def _window_blocks(items: DataFrame, item_id: str, text_col: str, window: int) -
 
 def _search(data: np.ndarray, offsets: np.ndarray, block: list[Windows], spans: list, items: list) -> np.ndarray:
     """Look block up in one shard; add to each text's spans and items, return its word counts."""
-    words, firsts = hash_words(data, offsets, ALPHANUMERIC)
+    words, firsts = hash_by_pieces(data, offsets, ALPHANUMERIC)
     counts = np.diff(firsts)
     docs = np.arange(len(counts))
     text = np.zeros(len(words) + len(counts), dtype=np.uint64)  # a zero ends each text

@@ -27,9 +27,8 @@ from pyspark.sql.window import Window
 
 from llm.frames import annotate, column, saved, stored
 from llm.graph import components, stars
-from llm.words import NON_BLANK, hash_words, mix, pieces, string_buffers
+from llm.words import NON_BLANK, PIECE_BYTES, hash_words, mix, pieces, string_buffers
 
-SLICE_BYTES = 4 << 20
 #: Part signatures that one grouping task handles, and members that one joining task compares.
 SIGNATURES_A_TASK = 4_000_000
 REGION_MEMBERS = 2_000
@@ -48,7 +47,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     without words has none.
     """
     data, offsets = string_buffers(texts)
-    for a, b in pieces(offsets, SLICE_BYTES):
+    for a, b in pieces(offsets, PIECE_BYTES):
         hashes, firsts = hash_words(data, offsets[a : b + 1], NON_BLANK)
         runs = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
         for i in range(words):

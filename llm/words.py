@@ -22,6 +22,8 @@ _BYTE_VALUES = np.random.default_rng(20240506).integers(1, 2**63, 256, dtype=np.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _STEP = 1 << 20
+#: Text to hash at once; hashing needs some sixty times the room, part of which a process keeps.
+PIECE_BYTES = 1 << 19
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -92,3 +94,15 @@ def pieces(offsets: np.ndarray, most_bytes: int) -> Iterator[tuple[int, int]]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most_bytes, side="right")) - 1)
         yield first, min(last, n)
         first = last
+
+
+def hash_by_pieces(
+    data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, most_bytes: int = PIECE_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """What hash_words returns, worked out for about most_bytes at a time."""
+    words, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
+    for a, b in pieces(offsets, most_bytes):
+        hashes, firsts = hash_words(data, offsets[a : b + 1], word_bytes)
+        words.append(hashes)
+        counts.append(np.diff(firsts))
+    return np.concatenate(words), np.cumsum(np.concatenate(counts))

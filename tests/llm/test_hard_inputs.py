@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from llm import line_dedup, secret_scan, token_rollup, toxicity, vector_search, warc
+import corpus_pipeline
+from llm import bpe, decontaminate, jaccard_join, line_dedup, secret_scan, token_rollup, toxicity, vector_search, warc, words
 
 
 @pytest.mark.parametrize("line", ["i = i + 1", "x = x + x", 'x = x + "Zq81xkd92hHq"', "a = b\nb = a"])
@@ -88,3 +89,41 @@ def test_matching_words_needs_little_memory_for_many_texts():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 40 << 20
+
+
+@pytest.mark.parametrize("step", ["shingles", "decontamination"])
+def test_many_texts_are_hashed_in_little_memory(step):
+    texts = pa.array([None, *(f"Word{i} and é other words of text {i * 7}, again " * 80 for i in range(1000)), ""])
+    data, offsets = words.string_buffers(texts)
+    whole, pieced = words.hash_words(data, offsets, words.ALPHANUMERIC), words.hash_by_pieces(data, offsets, words.ALPHANUMERIC)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, pieced, strict=True))
+    del whole, pieced
+    words._known_powers.clear()
+    tracemalloc.start()
+    try:
+        if step == "shingles":
+            assert sum(1 for _ in jaccard_join.shingle_sets(texts, 5)) == len(texts)
+        else:
+            window = decontaminate.Windows(np.ones((1, 13), dtype=np.uint64), [["item"]])
+            spans, items = [[] for _ in texts], [set() for _ in texts]
+            assert len(decontaminate._search(data, offsets, [window], spans, items)) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        words._known_powers.clear()
+    assert peak < 30 * len(data)
+
+
+def test_a_core_holds_one_tokenizer_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "Some words."), (2, None)], "doc_id bigint, text string")
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r["doc_id"]: (len(r["token_ids"]) > 0, r["text"]) for r in tokens.collect()} == {1: (True, "Some words."), 2: (False, None)}
+
+
+def test_decoding_builds_no_encoder(monkeypatch):
+    path = bpe.tokenizer_path()
+    expected = bpe.WordPairEncoder(path).tokens
+    monkeypatch.setattr(bpe, "WordPairEncoder", None)
+    bpe._tokens.cache_clear()
+    assert np.array_equal(bpe._tokens(path), expected)
